@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsframe.operators.joins import lookup_join
+from oddsframe.sources.odds import delivery_order
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,8 @@ def pair_odds_sides(clean_odds: DataFrame) -> DataFrame:
     """One market row per game having both a current home and away row.
 
     For each side the current row is the one with the greatest
-    ``ingested_at`` (``max_by`` over the side's rows only).  Map-side partial
+    ``ingested_at``, ties broken reproducibly (``max_by`` over the side's
+    rows only).  Map-side partial
     aggregation keeps one candidate per game and side in each task, so the
     shuffle carries at most two rows per game and task however often rows
     were re-sent.  One-sided and neutral-only games drop out.
@@ -55,8 +57,7 @@ def pair_odds_sides(clean_odds: DataFrame) -> DataFrame:
     away_fields = sorted(set(PER_SIDE.values()) | {"team"})
 
     def side_row(side: str, fields: list[str]):
-        order = F.when(F.col("side") == side, F.col("ingested_at"))
-        return F.max_by(F.struct(*fields), order).alias(side)
+        return F.max_by(F.struct(*fields), delivery_order(side)).alias(side)
 
     paired = (clean_odds.filter(F.col("side").isin("home", "away"))
               .groupBy("game_id")

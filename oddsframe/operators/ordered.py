@@ -14,6 +14,9 @@ run in two levels instead:
    gives each partition the carry it needs from earlier or later ones.
    The carry table has at most two rows per partition, a proven bound, so
    it is broadcast back.
+
+The scanned rows are checkpointed once, so the summary and the rows it is
+joined back to always come from the same cut.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oddsframe.session import ship_by_value
+from oddsframe.session import ensure_checkpoint_dir, ship_by_value
 
 PART, EDGE, SEQ = "_part", "_edge", "_seq"
 
@@ -46,6 +49,17 @@ def _ranged(df: DataFrame, keys: list[str], order, parts: int) -> DataFrame:
     return df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
 
 
+def _materialize(local: DataFrame) -> DataFrame:
+    """Write the locally scanned rows once to the shared checkpoint folder.
+
+    The range bounds come from sampling, so two evaluations of the same
+    plan could cut the rows differently; the summary and the join back
+    must see the same cut.  A reliable checkpoint fixes it and also spares
+    recomputing the scan when an executor is lost."""
+    ensure_checkpoint_dir(local.sparkSession)
+    return local.checkpoint(eager=True)
+
+
 def _concat(batches) -> pd.DataFrame | None:
     frames = [b for b in batches if len(b)]
     if not frames:
@@ -117,7 +131,7 @@ def running_totals(df: DataFrame, keys: list[str], order, sums: dict[str, str],
             pdf[peak[0]] = pdf[peak[1]].groupby(run.values).cummax()
         yield pdf
 
-    local = _ranged(df, keys, order, parts).mapInPandas(scan, schema)
+    local = _materialize(_ranged(df, keys, order, parts).mapInPandas(scan, schema))
 
     aggs = [F.sum(F.coalesce(F.col(src).cast("double"), F.lit(0.0))).alias(f"_tot_{out}")
             for out, src in sum_items]
@@ -170,7 +184,7 @@ def fill_gaps(df: DataFrame, keys: list[str], order, cols: list[str],
             pdf[f"_bf_{c}"] = grouped.bfill()
         yield pdf
 
-    local = _ranged(df, keys, order, parts).mapInPandas(scan, schema)
+    local = _materialize(_ranged(df, keys, order, parts).mapInPandas(scan, schema))
     aggs = []
     for c in cols:
         known = F.col(c).isNotNull()

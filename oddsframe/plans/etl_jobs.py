@@ -11,6 +11,7 @@ from oddsframe.operators import features, games as g, shots as shot_ops
 from oddsframe.operators.cleaning import find_game_id_column
 from oddsframe.functions.ids import normalize_game_id
 from oddsframe.plans import pipeline as p
+from oddsframe.plans import reference_sql as R
 from oddsframe.session import job_dir
 from oddsframe.sources import box_scores as box_src
 from oddsframe.sources import odds as odds_src
@@ -160,3 +161,86 @@ def rest_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_form_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return features.trailing_form(p.box_rows(spark, data_dir), n)
+
+
+# ---------------------------------------------------------- reference SQL
+# Independent single-node SQL statements of what the jobs above return.
+
+PAIR_ODDS_SIDES_SQL = R.with_ctes(R.ODDS_ROWS, select=f"SELECT {R.GAME_COLUMNS_SQL} FROM games")
+
+MARKET_VIG_SQL = R.with_ctes(R.ODDS_ROWS, select="""
+SELECT game_id, prob_ml_home, prob_ml_away, prob_spread_home, prob_spread_away, prob_ou_over, prob_ou_under,
+       vig_ml, vig_spread, vig_ou FROM vig""")
+
+INGEST_ODDS_FEED_SQL = R.with_ctes(R.ODDS_ROWS, select=f"""
+SELECT game_date, {R._season('game_date')} AS season, game_id, location, side, team, opp_team, pinnacle_ml,
+       average_line_ml, pinnacle_line_spread, pinnacle_odds_spread, average_line_spread, average_odds_spread,
+       pinnacle_line_ou, pinnacle_odds_ou, average_line_ou, average_odds_ou, percent_bet_ml,
+       percent_bet_spread, percent_bet_ou, pts, total, feed, ingested_at
+FROM odds WHERE game_date BETWEEN DATE '2018-07-01' AND DATE '2019-06-30'""")
+
+INGEST_BOX_SCORES_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT * FROM box WHERE game_date BETWEEN DATE '2018-10-01' AND DATE '2019-06-30'""")
+
+MAP_TEAM_NAMES_SQL = """
+SELECT n.team_name, a.team_abbr
+FROM (SELECT DISTINCT Team AS team_name FROM odds_lines WHERE Team IS NOT NULL
+      UNION SELECT DISTINCT OppTeam FROM odds_lines WHERE OppTeam IS NOT NULL) n
+LEFT JOIN team_aliases a ON a.team_name = n.team_name"""
+
+UNMAPPED_TEAMS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, home_team, away_team, home_abbr, away_abbr FROM coded
+WHERE home_abbr IS NULL OR away_abbr IS NULL""")
+
+TEAM_ID_LOOKUP_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="SELECT team_abbr, team_id FROM team_ids")
+
+PAIR_BOX_SCORES_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="SELECT * FROM paired")
+
+OUTCOME_LABELS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, home_pts, away_pts, total_pts, actual_margin, home_win, away_win, home_spread_cover,
+       away_spread_cover, ou_over_win, ou_under_win FROM labelled""")
+
+GAME_RESULTS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, home_team_id, away_team_id, home_pts, away_pts, actual_margin, home_win, away_win FROM labelled""")
+
+MATCHUP_FEATURES_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, (home_ast + home_tov + away_ast + away_tov) / 2.0 AS estimated_pace,
+       home_fg_pct - away_fg_pct AS fg_pct_diff, home_fg3_pct - away_fg3_pct AS fg3_pct_diff,
+       CAST(home_reb - away_reb AS DOUBLE) AS reb_diff, home_ast / (home_tov + 1.0) AS home_ast_tov,
+       away_ast / (away_tov + 1.0) AS away_ast_tov
+FROM paired""")
+
+SHOT_PROFILES_SQL = f"""
+WITH shots AS (
+  SELECT DISTINCT ON (GAME_ID, GAME_EVENT_ID) {R._pad('GAME_ID')} AS game_id, TEAM_ID AS team_id,
+         SHOT_TYPE AS shot_type, coalesce(SHOT_MADE, false) AS made, SHOT_DISTANCE AS d
+  FROM shot_log WHERE GAME_ID IS NOT NULL AND TEAM_ID IS NOT NULL AND PLAYER_ID IS NOT NULL
+), agg AS (
+  SELECT game_id, team_id, count(*) AS shots_attempts, count(*) FILTER (WHERE made) AS shots_made,
+         count(*) FILTER (WHERE shot_type = '3PT') AS threes_attempts,
+         count(*) FILTER (WHERE shot_type = '3PT' AND made) AS threes_made, avg(d) AS avg_shot_distance,
+         count(*) FILTER (WHERE d <= 4) AS at_rim_attempts, count(*) FILTER (WHERE d > 4 AND d < 22) AS midrange_attempts,
+         count(*) FILTER (WHERE d >= 22) AS three_plus_attempts
+  FROM shots GROUP BY game_id, team_id
+)
+SELECT *, shots_made / shots_attempts AS fg_pct,
+       CASE WHEN threes_attempts > 0 THEN threes_made / threes_attempts END AS three_pct,
+       at_rim_attempts / shots_attempts AS rim_freq, midrange_attempts / shots_attempts AS mid_freq,
+       three_plus_attempts / shots_attempts AS three_plus_freq
+FROM agg"""
+
+REST_DAYS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, side, team_abbr, season, game_date,
+       CAST(game_date - lag(game_date) OVER (PARTITION BY team_abbr, season ORDER BY game_date, game_id, side) AS INTEGER) AS rest_days,
+       CASE WHEN game_date - lag(game_date) OVER (PARTITION BY team_abbr, season ORDER BY game_date, game_id, side) = 1
+            THEN 1 ELSE 0 END AS back_to_back
+FROM (SELECT game_id, 'home' AS side, home_abbr AS team_abbr, season, game_date FROM coded
+      UNION ALL SELECT game_id, 'away', away_abbr, season, game_date FROM coded)
+WHERE team_abbr IS NOT NULL""")
+
+TRAILING_FORM_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, team_id, game_date, CAST(count(*) OVER w AS INTEGER) AS games_used,
+       avg(pts) OVER w AS form_pts, avg(fg_pct) OVER w AS form_fg_pct, avg(fg3_pct) OVER w AS form_fg3_pct,
+       avg(reb) OVER w AS form_reb, avg(ast) OVER w AS form_ast, avg(tov) OVER w AS form_tov
+FROM box_rows WHERE game_date IS NOT NULL
+WINDOW w AS (PARTITION BY team_id ORDER BY game_date, game_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)""")

@@ -12,6 +12,7 @@ from oddsframe.operators import pricing as pr
 from oddsframe.operators import profiling as prof
 from oddsframe.operators import requests as rq
 from oddsframe.plans import pipeline as p
+from oddsframe.plans import reference_sql as R
 from oddsframe.session import job_dir
 from oddsframe.sources.tables import read_feed, write_table
 
@@ -202,3 +203,140 @@ def validate_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_request_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.parse_request_features(_validated(spark, data_dir))
+
+
+# ---------------------------------------------------------- reference SQL
+# Independent single-node SQL statements of what the jobs above return.
+
+_PRED = f"""
+WITH p AS (
+  SELECT *, model_prob * {R._payout('moneyline')} - (1 - model_prob) AS expected_value FROM game_predictions
+), f AS (
+  SELECT *, CASE WHEN expected_value >= 0.02 AND model_prob BETWEEN 0.40 AND 0.65 THEN 1 ELSE 0 END AS bet_flag FROM p
+), v AS (
+  SELECT *, CASE WHEN bet_flag = 0 THEN 0.0 WHEN actual_outcome = 1 THEN {R._payout('moneyline')} ELSE -1.0 END AS profit
+  FROM f
+), d AS (
+  SELECT date, coalesce(sum(expected_value), 0) AS daily_ev, coalesce(sum(profit), 0) AS daily_profit,
+         CAST(coalesce(sum(bet_flag), 0) AS BIGINT) AS num_bets
+  FROM v GROUP BY date
+)
+"""
+
+VALUE_BET_FLAGS_SQL = _PRED + "SELECT game_id, team, expected_value, bet_flag FROM v"
+REALIZED_PROFIT_SQL = _PRED + "SELECT game_id, team, bet_flag, profit FROM v"
+DAILY_PNL_SQL = _PRED + "SELECT * FROM d"
+CUMULATIVE_EV_SQL = _PRED + """
+SELECT date, sum(daily_ev) OVER w AS cum_ev, sum(daily_profit) OVER w AS cum_profit FROM d
+WINDOW w AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+EV_SIMULATION_SQL = _PRED + """
+SELECT date, game_id, team, model_prob, moneyline, expected_value, bet_flag, profit,
+       sum(profit) OVER (ORDER BY date, game_id, team ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_profit
+FROM v"""
+
+KELLY_STAKES_SQL = f"""
+SELECT game_id, team,
+       CASE WHEN {R._payout('moneyline')} IS NULL OR {R._payout('moneyline')} = 0 THEN NULL
+            ELSE round(greatest(0.0, 0.25 * ({R._payout('moneyline')} * model_prob - (1 - model_prob)) / {R._payout('moneyline')}), 4)
+       END AS kelly_fraction
+FROM game_predictions"""
+
+FAIR_LINES_SQL = f"""
+SELECT game_id, team, model_prob,
+       CASE WHEN model_prob IN (0, 1) THEN NULL WHEN model_prob >= 0.5
+            THEN CAST(trunc(-100.0 * model_prob / (1 - model_prob)) AS BIGINT)
+            ELSE CAST(trunc(100.0 * (1 - model_prob) / model_prob) AS BIGINT) END AS fair_line,
+       100.0 * ({R._implied('moneyline')} - model_prob) AS house_edge
+FROM game_predictions"""
+
+MODEL_VS_MARKET_SQL = f"""
+SELECT game_id, team, actual_outcome, model_prob, coalesce({R._implied('moneyline')}, 0.5) AS market_prob,
+       model_prob - coalesce({R._implied('moneyline')}, 0.5) AS edge
+FROM game_predictions"""
+
+_SCORED = """
+WITH s AS (SELECT CAST(actual_outcome AS INTEGER) AS y, model_prob AS p FROM game_predictions
+           WHERE actual_outcome IS NOT NULL),
+c AS (SELECT count(*) FILTER (WHERE y = 1 AND p > 0.5) AS tp, count(*) FILTER (WHERE y = 0 AND p > 0.5) AS fp,
+             count(*) FILTER (WHERE y = 1 AND p <= 0.5) AS fn, count(*) FILTER (WHERE y = 0 AND p <= 0.5) AS tn FROM s)
+"""
+
+CONFUSION_MATRIX_SQL = _SCORED + """
+SELECT 0 AS actual, 0 AS predicted, tn AS count FROM c UNION ALL SELECT 0, 1, fp FROM c
+UNION ALL SELECT 1, 0, fn FROM c UNION ALL SELECT 1, 1, tp FROM c"""
+
+CLASSIFICATION_METRICS_SQL = _SCORED + """
+SELECT accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM (SELECT CASE WHEN tp + fp + fn + tn = 0 THEN 0 ELSE (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+             CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall FROM c)"""
+
+PROBABILITY_LOSSES_SQL = """
+SELECT avg((p - y) * (p - y)) AS brier,
+       -avg(y * ln(least(greatest(p, 2.220446049250313e-16), 1 - 2.220446049250313e-16))
+            + (1 - y) * ln(1 - least(greatest(p, 2.220446049250313e-16), 1 - 2.220446049250313e-16))) AS log_loss
+FROM (SELECT CAST(actual_outcome AS DOUBLE) AS y, model_prob AS p FROM game_predictions
+      WHERE actual_outcome IS NOT NULL)"""
+
+ROC_AUC_SQL = """
+WITH s AS (SELECT actual_outcome AS y, model_prob AS p FROM game_predictions WHERE actual_outcome IS NOT NULL)
+SELECT CASE WHEN sum(y) = 0 OR sum(1 - y) = 0 THEN NULL ELSE
+       (SELECT sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0 END)
+        FROM s a JOIN s b ON a.y = 1 AND b.y = 0) / (sum(y) * sum(1 - y)) END AS auc
+FROM s"""
+
+CALIBRATION_CURVE_SQL = """
+SELECT CAST((p > 0.1e0)::INTEGER + (p > 0.2e0)::INTEGER + (p > 0.3e0)::INTEGER + (p > 0.4e0)::INTEGER
+            + (p > 0.5e0)::INTEGER + (p > 0.6e0)::INTEGER + (p > 0.7e0)::INTEGER + (p > 0.8e0)::INTEGER
+            + (p > 0.9e0)::INTEGER AS INTEGER) AS bin,
+       count(*) AS count, avg(p) AS mean_predicted, avg(CAST(y AS DOUBLE)) AS observed_rate
+FROM (SELECT actual_outcome AS y, model_prob AS p FROM game_predictions WHERE actual_outcome IS NOT NULL)
+GROUP BY 1"""
+
+CALIBRATION_ERROR_SQL = f"""
+SELECT avg(abs(observed_rate - mean_predicted)) AS ece,
+       sum(abs(observed_rate - mean_predicted) * count) / sum(count) AS ece_weighted
+FROM ({CALIBRATION_CURVE_SQL})"""
+
+THRESHOLD_ROI_SWEEP_SQL = """
+WITH s AS (SELECT CAST(actual_outcome AS DOUBLE) AS y, model_prob AS p FROM game_predictions
+           WHERE actual_outcome IS NOT NULL),
+t AS (SELECT 0.5 + i * (0.2 / 8) AS threshold FROM range(9) r(i))
+SELECT threshold, count(*) AS bets, avg(y) AS win_rate, 0.91e0 * avg(y) - (1 - avg(y)) AS roi_at_110
+FROM t JOIN s ON s.p >= t.threshold GROUP BY threshold HAVING count(*) >= 50"""
+
+_WAGERS = f"""
+WITH b AS (SELECT DISTINCT ON (bet_id) bet_id, placed_at, {R._pad('game_id')} AS game_id, team, outcome,
+                  open_odds, close_odds, moneyline FROM wagers)
+"""
+
+IMPLIED_PROBABILITIES_SQL = _WAGERS + f"""
+SELECT bet_id, {R._implied('moneyline')} AS implied_prob, {R._implied('open_odds')} AS implied_open,
+       {R._implied('close_odds')} AS implied_close FROM b"""
+
+PAYOUT_MULTIPLIERS_SQL = _WAGERS + f"""
+SELECT bet_id, moneyline, {R._payout('moneyline')} AS payout_multiplier, 1 + {R._payout('moneyline')} AS decimal_odds FROM b"""
+
+CLASS_BALANCE_SQL = _WAGERS + """
+SELECT outcome, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM b GROUP BY outcome"""
+
+FILL_ODDS_GAPS_SQL = _WAGERS + """
+SELECT bet_id, game_id,
+       coalesce(open_odds, last_value(open_odds IGNORE NULLS) OVER wb, first_value(open_odds IGNORE NULLS) OVER wa) AS open_odds,
+       coalesce(close_odds, last_value(close_odds IGNORE NULLS) OVER wb, first_value(close_odds IGNORE NULLS) OVER wa) AS close_odds
+FROM b
+WINDOW wb AS (PARTITION BY game_id ORDER BY placed_at, bet_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       wa AS (PARTITION BY game_id ORDER BY placed_at, bet_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"""
+
+BET_SIGNALS_SQL = _WAGERS + f""",
+s AS (SELECT {R._pad('game_id')} AS game_id, team, arg_max_null(public_pct, captured_at) AS public_pct
+      FROM public_splits GROUP BY 1, 2)
+SELECT bet_id, close_odds - open_odds AS odds_movement, s.public_pct,
+       CASE WHEN s.public_pct > 0.6 THEN 1 ELSE 0 END AS is_fading_public,
+       CASE WHEN outcome = 'win' THEN 1 ELSE 0 END AS target
+FROM b LEFT JOIN s ON s.game_id = b.game_id AND s.team = b.team"""
+
+FILL_PUBLIC_SHARE_MEDIAN_SQL = """
+SELECT game_id, team, captured_at, coalesce(public_pct, (SELECT median(public_pct) FROM public_splits)) AS public_pct
+FROM public_splits"""

@@ -96,17 +96,35 @@ def clean_odds(raw: DataFrame, start: str | None = ODDS_START, end: str | None =
     return df.select(*STAGED_ODDS_COLUMNS)
 
 
+# Order of deliveries for one (game, side): the latest ingested_at wins; rows
+# tied on it are ranked by these columns (largest first, NULL last) so the
+# choice is reproducible however the feed is split into batches.
+TIE_BREAK = ["game_date", "location", "team", "opp_team", "pinnacle_ml", "average_line_ml",
+             "pinnacle_line_spread", "pinnacle_odds_spread", "average_line_spread",
+             "average_odds_spread", "pinnacle_line_ou", "pinnacle_odds_ou", "average_line_ou",
+             "average_odds_ou", "percent_bet_ml", "percent_bet_spread", "percent_bet_ou", "pts",
+             "total", "feed"]
+
+
+def delivery_order(side: str | None = None):
+    """Sort key of a delivery (greatest wins); with ``side`` it is NULL for
+    rows of the other side, which ``max_by`` then skips."""
+    key = F.struct(F.col("ingested_at"), *[F.col(c) for c in TIE_BREAK])
+    return key if side is None else F.when(F.col("side") == side, key)
+
+
 def current_odds(clean: DataFrame) -> DataFrame:
     """The current row per (game_id, side): the delivery with the greatest
-    ingested_at wins, so late re-sends never overwrite newer lines and exact
-    repeats change nothing.  Rows without a side are ignored.
+    ingested_at wins (ties broken by ``TIE_BREAK``), so late re-sends never
+    overwrite newer lines and exact repeats change nothing.  Rows without a
+    side are ignored.
 
     One partial aggregation: each task keeps only its latest row per key
     before the shuffle, so repeated deliveries never cross the network.
     """
     keys = ["game_id", "side"]
     values = [c for c in clean.columns if c not in keys]
-    latest = F.max_by(F.struct(*values), F.col("ingested_at")).alias("_row")
+    latest = F.max_by(F.struct(*values), delivery_order()).alias("_row")
     return (clean.filter(F.col("side").isNotNull())
             .groupBy(*keys).agg(latest)
             .select(*keys, "_row.*"))
