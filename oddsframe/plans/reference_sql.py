@@ -5,7 +5,7 @@ tests run them with DuckDB and compare results with the Spark jobs."""
 
 from __future__ import annotations
 
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _pad(expr: str) -> str:
