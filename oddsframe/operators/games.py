@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsframe.operators.joins import lookup_join
+from oddsframe.operators.joins import checked_broadcast, lookup_join
 from oddsframe.sources.odds import delivery_order
 
 log = logging.getLogger(__name__)
@@ -81,9 +81,9 @@ def map_team_names(clean_odds: DataFrame, aliases: DataFrame) -> DataFrame:
 def attach_team_codes(games: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``home_abbr`` and ``away_abbr`` by exact name lookup (NULL when
     the name is unknown), via two broadcast joins to the alias table."""
-    lookup = aliases.select("team_name", "team_abbr")
-    out = lookup_join(games, lookup.toDF("home_team", "home_abbr"), "home_team", "left")
-    return lookup_join(out, lookup.toDF("away_team", "away_abbr"), "away_team", "left")
+    lookup = checked_broadcast(aliases.select("team_name", "team_abbr"))
+    out = lookup_join(games, lookup.toDF("home_team", "home_abbr"), "home_team", "left", checked=True)
+    return lookup_join(out, lookup.toDF("away_team", "away_abbr"), "away_team", "left", checked=True)
 
 
 def unmapped_teams(games: DataFrame, aliases: DataFrame, strict: bool = False) -> DataFrame:
@@ -116,8 +116,9 @@ def team_id_lookup(box: DataFrame) -> DataFrame:
 
 def attach_team_ids(coded_games: DataFrame, team_ids: DataFrame) -> DataFrame:
     """Add ``home_team_id`` and ``away_team_id`` from the team codes."""
-    out = lookup_join(coded_games, team_ids.toDF("home_abbr", "home_team_id"), "home_abbr", "left")
-    return lookup_join(out, team_ids.toDF("away_abbr", "away_team_id"), "away_abbr", "left")
+    lookup = checked_broadcast(team_ids)
+    out = lookup_join(coded_games, lookup.toDF("home_abbr", "home_team_id"), "home_abbr", "left", checked=True)
+    return lookup_join(out, lookup.toDF("away_abbr", "away_team_id"), "away_abbr", "left", checked=True)
 
 
 def resolve_team_ids(games: DataFrame, aliases: DataFrame, box: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookup tables above this many rows are joined by shuffle, not broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -18,9 +18,17 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it is small; larger
-    tables are returned unmarked, so the planner shuffles instead."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    """A lookup ready to join: broadcast when its size is proven small,
+    otherwise returned as it is, so the planner shuffles both sides.
+
+    The proof reads at most ``max_rows + 1`` rows.  A small lookup is kept
+    as those rows: a broadcast ships the table through the driver anyway,
+    and keeping them spares computing a derived lookup a second time for
+    the join."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -30,7 +38,8 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int = BROADCAST_MAX_ROWS, checked: bool = False) -> DataFrame:
     """Join a fact table to a lookup, broadcasting the lookup when its size
-    is proven under ``max_rows`` and shuffling both sides otherwise."""
-    return df.join(checked_broadcast(lookup, max_rows), on, how)
+    is proven under ``max_rows`` and shuffling both sides otherwise.
+    ``checked=True`` means the caller already ran ``checked_broadcast``."""
+    return df.join(lookup if checked else checked_broadcast(lookup, max_rows), on, how)
