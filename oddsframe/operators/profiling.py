@@ -9,6 +9,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+def exact_quantiles(values: DataFrame, group: str, value: str,
+                    probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group``, interpolated linearly
+    between order statistics (rank ``q*(n-1)``), without holding any
+    group's values in one task.
+
+    Rows are counted per (group, value) with partial aggregation, the
+    distinct values get cumulative counts from a two-level ordered scan,
+    and the two order statistics around each target rank are picked by a
+    range test on those counts.  Returns ``group``, ``n`` and one column
+    ``q<i>`` per probability."""
+    from oddsframe.operators.ordered import running_totals
+
+    v = values.select(F.col(group), F.col(value).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = v.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_totals(counts, [group], ["_v"], {"_cum": "_c"})
+    sizes = counts.groupBy(group).agg(F.sum("_c").alias("n"))
+    targets = []
+    for i, q in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(float(q))
+        targets.append(F.struct(F.lit(i).alias("i"), F.floor(pos).cast("long").alias("k"),
+                                (pos - F.floor(pos)).alias("frac")))
+    wanted = sizes.select(group, "n", F.explode(F.array(*targets)).alias("t")).select(
+        group, "n", "t.i", "t.k", "t.frac")
+    # Order statistics k and k+1 of every target (0-based ranks).
+    ranks = wanted.select(group, "i", "k", "frac", F.col("k").alias("r"), F.lit(0).alias("side")).unionByName(
+        wanted.select(group, "i", "k", "frac",
+                      F.least(F.col("k") + 1, F.col("n") - 1).alias("r"), F.lit(1).alias("side")))
+    lookup = cum.select(group, "_v", (F.col("_cum") - F.col("_c")).alias("_lo"), F.col("_cum").alias("_hi"))
+    hit = ranks.join(lookup, on=[ranks[group].eqNullSafe(lookup[group]),
+                                 (F.col("r") >= F.col("_lo")) & (F.col("r") < F.col("_hi"))], how="inner")
+    hit = hit.select(ranks[group].alias(group), "i", "frac", "side", "_v")
+    picked = hit.groupBy(group, "i", "frac").agg(
+        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_b"))
+    interp = picked.select(group, "i", (F.col("_a") + F.col("frac") * (F.col("_b") - F.col("_a"))).alias("_q"))
+    wide = interp.groupBy(group).agg(*[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(f"q{i}")
+                                       for i in range(len(probs))])
+    return sizes.join(wide, group, "left")
+
+
 PROFILE_COLUMNS = ["column_name", "data_type", "non_null", "mean", "std", "min", "p25", "p50", "p75",
                    "max", "distinct", "top", "top_freq"]
 
@@ -32,8 +74,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     for c in numeric:
         v = F.col(c).cast("double")
         aggs += [F.avg(v).alias(f"mean_{c}"), F.stddev_samp(v).alias(f"std_{c}"),
-                 F.min(v).alias(f"min_{c}"), F.max(v).alias(f"max_{c}"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q_{c}")]
+                 F.min(v).alias(f"min_{c}"), F.max(v).alias(f"max_{c}")]
     aggs += [F.count_distinct(F.col(c)).alias(f"nd_{c}") for c in other]
     stats = df.agg(*aggs)
 
@@ -45,8 +86,8 @@ def profile_table(df: DataFrame) -> DataFrame:
         base = [F.lit(c).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col(f"nn_{c}").cast("long").alias("non_null")]
         if c in numeric:
-            nums = [F.col(f"mean_{c}"), F.col(f"std_{c}"), F.col(f"min_{c}"), F.col(f"q_{c}")[0],
-                    F.col(f"q_{c}")[1], F.col(f"q_{c}")[2], F.col(f"max_{c}")]
+            nums = [F.col(f"mean_{c}"), F.col(f"std_{c}"), F.col(f"min_{c}"), null_d, null_d, null_d,
+                    F.col(f"max_{c}")]
             rest = [null_l, null_s, null_l]
         else:
             nums = [null_d] * 7
@@ -55,6 +96,16 @@ def profile_table(df: DataFrame) -> DataFrame:
         rows.append(F.struct(*base, *[e.alias(n) for e, n in zip(nums + rest, names)]))
     profiled = stats.select(F.inline(F.array(*rows)))
 
+    if numeric:
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric]))
+            .alias("p")).select("p.*")
+        quart = exact_quantiles(pairs, "column_name", "value").select(
+            "column_name", F.col("q0").alias("q_p25"), F.col("q1").alias("q_p50"), F.col("q2").alias("q_p75"))
+        profiled = profiled.join(F.broadcast(quart), "column_name", "left").select(
+            *[F.coalesce(F.col(n), F.col(f"q_{n}")).alias(n) if n in ("p25", "p50", "p75") else F.col(n)
+              for n in PROFILE_COLUMNS])
+
     if text:
         pairs = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text])).alias("p")
@@ -146,15 +197,13 @@ def box_stats(values: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles (interpolated), whiskers at 1.5 IQR and outlier counts of
     ``value`` per ``by``.
 
-    The quartiles are an aggregate per group (memory grows with the
-    group's distinct values, not its rows); the fences, one row per group,
-    go back to the values by a size-checked broadcast join."""
+    The quartiles come from ``exact_quantiles`` (no group is gathered in
+    one task); the fences, one row per group, go back to the values by a
+    size-checked broadcast join."""
     from oddsframe.operators.joins import lookup_join
 
-    q = values.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
-                               F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(values, by, value).select(
+        by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(by, (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     x = F.col(value)

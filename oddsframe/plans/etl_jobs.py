@@ -244,3 +244,63 @@ SELECT game_id, team_id, game_date, CAST(count(*) OVER w AS INTEGER) AS games_us
        avg(reb) OVER w AS form_reb, avg(ast) OVER w AS form_ast, avg(tov) OVER w AS form_tov
 FROM box_rows WHERE game_date IS NOT NULL
 WINDOW w AS (PARTITION BY team_id ORDER BY game_date, game_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)""")
+
+JOIN_ODDS_SCORES_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select=f"""
+SELECT g.*, p.* EXCLUDE (game_id) FROM (SELECT {R.GAME_COLUMNS_SQL} FROM games) g JOIN paired p USING (game_id)""")
+
+EFFICIENCY_RATINGS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT game_id, pace AS possessions,
+       CASE WHEN pace <> 0 THEN 100.0 * home_box_pts / pace END AS home_off_rating,
+       CASE WHEN pace <> 0 THEN 100.0 * away_box_pts / pace END AS home_def_rating,
+       CASE WHEN pace <> 0 THEN 100.0 * away_box_pts / pace END AS away_off_rating,
+       CASE WHEN pace <> 0 THEN 100.0 * home_box_pts / pace END AS away_def_rating
+FROM (SELECT *, (home_ast + home_tov + away_ast + away_tov) / 2.0 AS pace FROM paired)""")
+
+PAIR_SCORES_BY_SEQUENCE_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT h.game_id, h.team_id AS home_team_id, a.team_id AS away_team_id,
+       h.pts AS home_box_pts, h.fg_pct AS home_fg_pct, h.ft_pct AS home_ft_pct, h.fg3_pct AS home_fg3_pct,
+       h.ast AS home_ast, h.reb AS home_reb, h.tov AS home_tov,
+       a.pts AS away_box_pts, a.fg_pct AS away_fg_pct, a.ft_pct AS away_ft_pct, a.fg3_pct AS away_fg3_pct,
+       a.ast AS away_ast, a.reb AS away_reb, a.tov AS away_tov
+FROM box_rows h JOIN box_rows a ON h.game_id = a.game_id AND h.game_sequence = 1 AND a.game_sequence = 2""")
+
+INGEST_SHOT_LOG_SQL = f"""
+SELECT {R._pad('GAME_ID')} AS game_id, try_strptime(GAME_DATE, '%Y%m%d')::DATE AS game_date, TEAM_ID AS team_id,
+       PLAYER_ID AS player_id, PERIOD AS period, SHOT_TYPE AS shot_type, SHOT_MADE AS shot_made,
+       SHOT_DISTANCE AS shot_distance, LOC_X AS loc_x, LOC_Y AS loc_y
+FROM shot_log WHERE GAME_ID IS NOT NULL AND TEAM_ID IS NOT NULL AND PLAYER_ID IS NOT NULL"""
+
+ATTACH_SHOT_PROFILES_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, f"\nprof AS (SELECT * FROM ({SHOT_PROFILES_SQL}))", select="""
+SELECT w.game_id,
+       h.shots_attempts AS home_shots_attempts, h.shots_made AS home_shots_made,
+       h.threes_attempts AS home_threes_attempts, h.threes_made AS home_threes_made,
+       h.avg_shot_distance AS home_avg_shot_distance, h.at_rim_attempts AS home_at_rim_attempts,
+       h.midrange_attempts AS home_midrange_attempts, h.three_plus_attempts AS home_three_plus_attempts,
+       h.fg_pct AS home_shot_fg_pct, h.three_pct AS home_shot_three_pct, h.rim_freq AS home_rim_freq,
+       h.mid_freq AS home_mid_freq, h.three_plus_freq AS home_three_plus_freq,
+       a.shots_attempts AS away_shots_attempts, a.shots_made AS away_shots_made,
+       a.threes_attempts AS away_threes_attempts, a.threes_made AS away_threes_made,
+       a.avg_shot_distance AS away_avg_shot_distance, a.at_rim_attempts AS away_at_rim_attempts,
+       a.midrange_attempts AS away_midrange_attempts, a.three_plus_attempts AS away_three_plus_attempts,
+       a.fg_pct AS away_shot_fg_pct, a.three_pct AS away_shot_three_pct, a.rim_freq AS away_rim_freq,
+       a.mid_freq AS away_mid_freq, a.three_plus_freq AS away_three_plus_freq
+FROM with_ids w LEFT JOIN prof h ON h.game_id = w.game_id AND h.team_id = w.home_team_id
+                LEFT JOIN prof a ON a.game_id = w.game_id AND a.team_id = w.away_team_id""")
+
+SHOT_MIX_GRID_SQL = f"""
+SELECT CAST(least(floor(10 * rim_freq), 9) AS INTEGER) AS rim_bin,
+       CAST(least(floor(10 * three_plus_freq), 9) AS INTEGER) AS three_bin, count(*) AS team_games
+FROM ({SHOT_PROFILES_SQL}) WHERE rim_freq IS NOT NULL AND three_plus_freq IS NOT NULL GROUP BY 1, 2"""
+
+NORMALIZE_GAME_IDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source, {col} AS raw_id, {R._pad(col)} AS game_id, count(*) AS rows "
+    f"FROM {name} WHERE {col} IS NOT NULL GROUP BY {col}"
+    for name, col in [("odds_lines", "GameId"), ("box_scores", "GAME_ID"), ("shot_log", "GAME_ID"),
+                      ("wagers", "game_id"), ("public_splits", "game_id"), ("game_predictions", "game_id")])
+
+ODDS_FEED_UPSERT_SQL = R.with_ctes(R.ODDS_ROWS, select=f"""
+SELECT game_id, side, game_date, {R._season('game_date')} AS season, team, opp_team, pinnacle_ml, average_line_ml,
+       pinnacle_line_spread, pinnacle_odds_spread, average_line_spread, average_odds_spread, pinnacle_line_ou,
+       pinnacle_odds_ou, average_line_ou, average_odds_ou, percent_bet_ml, percent_bet_spread, percent_bet_ou,
+       pts, total, feed, ingested_at
+FROM cur""")

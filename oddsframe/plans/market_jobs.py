@@ -340,3 +340,46 @@ FROM b LEFT JOIN s ON s.game_id = b.game_id AND s.team = b.team"""
 FILL_PUBLIC_SHARE_MEDIAN_SQL = """
 SELECT game_id, team, captured_at, coalesce(public_pct, (SELECT median(public_pct) FROM public_splits)) AS public_pct
 FROM public_splits"""
+
+CLASS_REPORT_SQL = _SCORED + """,
+r AS (SELECT CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0,
+             CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1,
+             tn + fp AS s0, tp + fn AS s1 FROM c),
+f AS (SELECT *, CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+             CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1, s0 + s1 AS n FROM r)
+SELECT '0' AS class, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, n FROM f"""
+
+BOX_STATS_SQL = _WAGERS + f""",
+v AS (SELECT outcome, {R._implied('moneyline')} AS x FROM b WHERE outcome IS NOT NULL AND moneyline IS NOT NULL),
+q AS (SELECT outcome, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY outcome)
+SELECT q.outcome, n, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN v USING (outcome) GROUP BY q.outcome, n, q1, median, q3"""
+
+BETS_MODELING_TABLE_SQL = R.with_ctes(R.ODDS_ROWS, select=f""",
+b AS (SELECT DISTINCT ON (bet_id) bet_id, placed_at, {R._pad('game_id')} AS game_id, team, outcome,
+             open_odds, close_odds, moneyline FROM wagers),
+k AS (SELECT * FROM b WHERE outcome IS NOT NULL),
+filled AS (
+  SELECT bet_id, game_id, team, outcome, moneyline,
+         coalesce(open_odds, last_value(open_odds IGNORE NULLS) OVER wb, first_value(open_odds IGNORE NULLS) OVER wa) AS open_odds,
+         coalesce(close_odds, last_value(close_odds IGNORE NULLS) OVER wb, first_value(close_odds IGNORE NULLS) OVER wa) AS close_odds
+  FROM k
+  WINDOW wb AS (PARTITION BY game_id ORDER BY placed_at, bet_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         wa AS (PARTITION BY game_id ORDER BY placed_at, bet_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+s AS (SELECT {R._pad('game_id')} AS game_id, team, arg_max_null(public_pct, captured_at) AS public_pct
+      FROM public_splits GROUP BY 1, 2),
+m AS (SELECT median(public_pct) AS med FROM public_splits)
+SELECT f.bet_id, f.game_id, f.team, f.outcome, f.open_odds, f.close_odds, f.moneyline, g.game_date, g.season,
+       g.home_team, g.away_team, coalesce(s.public_pct, m.med) AS public_pct, {R._implied('f.moneyline')} AS implied_prob,
+       f.close_odds - f.open_odds AS odds_movement,
+       CASE WHEN coalesce(s.public_pct, m.med) > 0.6 THEN 1 ELSE 0 END AS is_fading_public,
+       CASE WHEN f.outcome = 'win' THEN 1 ELSE 0 END AS target
+FROM filled f CROSS JOIN m LEFT JOIN s ON s.game_id = f.game_id AND s.team = f.team
+LEFT JOIN games g ON g.game_id = f.game_id""")
