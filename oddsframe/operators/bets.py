@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oddsframe.functions.ids import normalize_game_id
 from oddsframe.functions.odds import decimal_odds, implied_probability, net_payout
 from oddsframe.operators.ordered import fill_gaps
+from oddsframe.operators.profiling import exact_median
 
 # Public share above which a bet sides against a heavy public (0-1 scale).
 FADE_THRESHOLD = 0.6
@@ -54,8 +55,9 @@ def bet_signals(bets: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def fill_public_share_median(splits: DataFrame) -> DataFrame:
-    """Missing public shares replaced by the exact median of all snapshots."""
-    median = splits.agg(F.median("public_pct")).first()[0]
+    """Missing public shares replaced by the exact median of all snapshots
+    (a distributed exact quantile, applied as a scalar)."""
+    median = exact_median(splits, "public_pct")
     return splits.select("game_id", "team", "captured_at",
                          F.coalesce(F.col("public_pct"), F.lit(median).cast("double")).alias("public_pct"))
 
@@ -70,7 +72,7 @@ def bets_modeling_table(bets: DataFrame, games: DataFrame, splits: DataFrame) ->
     (missing shares take the median of all snapshots), implied probability,
     line movement, fade flag and win target."""
     settled = fill_odds_gaps(bets.filter(F.col("outcome").isNotNull()))
-    median = splits.agg(F.median("public_pct")).first()[0]
+    median = exact_median(splits, "public_pct")
     game_cols = games.select("game_id", "game_date", "season", "home_team", "away_team")
     out = with_public_share(settled, splits).join(game_cols, "game_id", "left")
     out = out.withColumn("public_pct", F.coalesce(F.col("public_pct"), F.lit(median).cast("double")))

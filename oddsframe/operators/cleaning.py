@@ -90,9 +90,11 @@ def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace NULLs with each column's exact median (mean of the two middle
     values for an even count).
 
-    The medians come from one global aggregate, a single row of scalars,
-    which is then applied to every row as a literal.
+    Each median is a distributed exact quantile, a scalar then applied to
+    every row as a literal.
     """
-    medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
+    from oddsframe.operators.profiling import exact_median
+
+    medians = {c: exact_median(df, c) for c in cols}
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast(df.schema[c].dataType))
                            for c in cols})

@@ -51,6 +51,15 @@ def exact_quantiles(values: DataFrame, group: str, value: str,
     return sizes.join(wide, group, "left")
 
 
+def exact_median(df: DataFrame, col: str):
+    """Exact median of a column (mean of the two middle values for an even
+    count) as a scalar, computed by ``exact_quantiles``; None when the
+    column has no values."""
+    one = df.select(F.lit(0).alias("_g"), F.col(col).alias("_x"))
+    row = exact_quantiles(one, "_g", "_x", (0.5,)).first()
+    return None if row is None else row["q0"]
+
+
 PROFILE_COLUMNS = ["column_name", "data_type", "non_null", "mean", "std", "min", "p25", "p50", "p75",
                    "max", "distinct", "top", "top_freq"]
 
