@@ -11,7 +11,7 @@ from oddsframe.operators import features, games as g, shots as shot_ops
 from oddsframe.operators.cleaning import find_game_id_column
 from oddsframe.functions.ids import normalize_game_id
 from oddsframe.plans import pipeline as p
-from oddsframe.plans import reference_sql as R
+from oddsframe.plans import sql_statements as R
 from oddsframe.session import job_dir
 from oddsframe.sources import box_scores as box_src
 from oddsframe.sources import odds as odds_src
@@ -163,7 +163,7 @@ def trailing_form_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return features.trailing_form(p.box_rows(spark, data_dir), n)
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL statements of results
 # Independent single-node SQL statements of what the jobs above return.
 
 PAIR_ODDS_SIDES_SQL = R.with_ctes(R.ODDS_ROWS, select=f"SELECT {R.GAME_COLUMNS_SQL} FROM games")

@@ -12,7 +12,7 @@ from oddsframe.operators import pricing as pr
 from oddsframe.operators import profiling as prof
 from oddsframe.operators import requests as rq
 from oddsframe.plans import pipeline as p
-from oddsframe.plans import reference_sql as R
+from oddsframe.plans import sql_statements as R
 from oddsframe.session import job_dir
 from oddsframe.sources.tables import read_feed, write_table
 
@@ -205,7 +205,7 @@ def parse_request_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.parse_request_features(_validated(spark, data_dir))
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL statements of results
 # Independent single-node SQL statements of what the jobs above return.
 
 _PRED = f"""

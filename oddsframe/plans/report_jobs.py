@@ -8,7 +8,7 @@ from oddsframe.operators import backtest as bt
 from oddsframe.operators import reports
 from oddsframe.operators.ledger import LEDGER_COLUMNS, settle_bets
 from oddsframe.plans import pipeline as p
-from oddsframe.plans import reference_sql as R
+from oddsframe.plans import sql_statements as R
 from oddsframe.session import job_dir
 from oddsframe.sources.tables import write_table
 
@@ -70,7 +70,7 @@ def strategy_equity_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         "drawdown")
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL statements of results
 # Independent single-node SQL statements of what the jobs above return.
 
 HOUSE_EDGE_SQL = R.with_ctes(R.ODDS_ROWS, select="""

@@ -41,7 +41,7 @@ def test_zero_and_missing_odds(spark):
 
 
 def test_text_numbers(spark):
-    # Junk values as the box-score feed delivers them.
+    # Junk values made up for this test, of the kinds the box-score feed delivers.
     df = spark.createDataFrame([("x",), ("nan",), ("12.0",), (" 7",), ("12.5",), ("",), (None,), ("1d",)],
                                "v string")
     rows = df.select(parse_number("v").alias("n"), parse_count("v").alias("c")).collect()

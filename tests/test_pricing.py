@@ -1,4 +1,4 @@
-"""Pricing, Kelly and ROI on the reference vectors."""
+"""Pricing, Kelly and ROI on worked examples."""
 
 from __future__ import annotations
 
