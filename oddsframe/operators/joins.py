@@ -18,17 +18,10 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A lookup ready to join: broadcast when its size is proven small,
-    otherwise returned as it is, so the planner shuffles both sides.
-
-    The proof reads at most ``max_rows + 1`` rows.  A small lookup is kept
-    as those rows: a broadcast ships the table through the driver anyway,
-    and keeping them spares computing a derived lookup a second time for
-    the join."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    """A lookup ready to join: marked for broadcast when its size is proven
+    small (at most ``max_rows + 1`` rows are read to prove it), otherwise
+    returned unmarked, so the planner shuffles both sides instead."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
