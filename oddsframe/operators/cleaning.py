@@ -9,6 +9,11 @@ from pyspark.sql import types as T
 GAME_ID_ALIASES = ("gameid", "game_id", "game id", "game")
 
 
+def trim_columns(df: DataFrame) -> DataFrame:
+    """Trim spaces around header names."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Trim header names; the first column whose lower-cased name is a game
     id alias is renamed ``game_id`` when no column already has that name."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from oddsframe.functions.ids import normalize_game_id, season_label
-from oddsframe.operators.cleaning import cast_to_schema, normalize_columns
+from oddsframe.operators.cleaning import cast_to_schema, trim_columns
 from oddsframe.sources.schemas import ODDS_LINES
 
 # Default window of ingest: the 2018-19 season, both ends inclusive.
@@ -50,7 +50,7 @@ def read_odds_feeds(spark: SparkSession, paths: list[str], fmt: str = "parquet")
         try:
             if fmt == "csv":
                 raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-                frames.append(cast_to_schema(normalize_columns(raw), ODDS_LINES))
+                frames.append(cast_to_schema(trim_columns(raw), ODDS_LINES))
             else:
                 frames.append(spark.read.schema(ODDS_LINES).format(fmt).load(path))
         except AnalysisException as err:
