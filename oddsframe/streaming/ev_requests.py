@@ -51,3 +51,32 @@ def run_ev_pricing(spark: SparkSession, folder: str, target: str, checkpoint: st
              .start())
     query.awaitTermination()
     return priced_table(spark, target)
+
+
+def score_batch(batch: DataFrame, batch_id: int, target: str, models: dict) -> None:
+    """Score and price one micro-batch of scoring requests with the market
+    models; invalid scoring requests go to the reject folder."""
+    from oddsframe.plans.stream_jobs import score_requests
+
+    validated = rq.validate_requests(batch).cache()
+    try:
+        score_requests(validated, models).write.mode("overwrite").parquet(
+            f"{target}/scored/batch_id={batch_id:020d}")
+        rq.rejected(validated.filter(validated.endpoint == "predict_ev")).write.mode("overwrite").parquet(
+            f"{target}/rejects/batch_id={batch_id:020d}")
+    finally:
+        validated.unpersist()
+
+
+def run_request_scoring(spark: SparkSession, folder: str, target: str, checkpoint: str, models: dict,
+                        file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Score every scoring request available now with the market models,
+    then return all scored rows; restarts resume from the checkpoint."""
+    stream = read_request_stream(spark, folder, file_glob, max_files)
+    query = (stream.writeStream
+             .foreachBatch(lambda df, batch_id: score_batch(df, batch_id, target, models))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{target}/scored").drop("batch_id")

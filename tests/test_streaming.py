@@ -44,3 +44,24 @@ def test_ev_stream_matches_batch(spark):
         os.path.join(data_dir, "bet_requests.parquet"))))
     assert out.count() == again.count() == batch.count()
     assert out.exceptAll(batch.select(*out.columns)).count() == 0
+
+
+def test_request_scoring_stream_matches_batch(spark):
+    from oddsframe.models import fitting as fit
+    from oddsframe.models.table import FEATURES, MARKETS, model_table
+    from oddsframe.operators import requests as rq
+    from oddsframe.plans import pipeline as p
+    from oddsframe.plans.stream_jobs import score_requests
+    from oddsframe.streaming.ev_requests import run_request_scoring
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    table = fit.prepare_for_fit(model_table(p.labelled_games(spark, data_dir)))
+    # Small ensembles keep this test quick; it checks the streaming path.
+    models = {m: fit.boosted_trees(FEATURES, label, max_iter=3).fit(table) for m, label in MARKETS.items()}
+    work = tempfile.mkdtemp(prefix="score-")
+    out = run_request_scoring(spark, data_dir, os.path.join(work, "t"), os.path.join(work, "c"), models,
+                              file_glob="bet_requests.parquet")
+    batch = score_requests(rq.validate_requests(spark.read.parquet(
+        os.path.join(data_dir, "bet_requests.parquet"))), models)
+    assert out.count() == batch.count() > 0
+    assert out.select(*batch.columns).exceptAll(batch).count() == 0
