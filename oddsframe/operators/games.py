@@ -164,3 +164,24 @@ def pair_scores_by_sequence(box_rows: DataFrame) -> DataFrame:
 def join_odds_scores(games: DataFrame, paired_box: DataFrame) -> DataFrame:
     """Game-level odds joined to both sides' box scores; games in both only."""
     return games.join(paired_box, "game_id", "inner")
+
+
+def line_movement(clean_odds: DataFrame) -> DataFrame:
+    """How each game side's moneyline moved while the book re-sent it: the
+    first delivery's price, the current one (latest delivery, as in
+    ``current_odds``), the number of deliveries, and the change in price
+    and in implied probability.
+
+    ``min_by``/``max_by`` are partial aggregates, so a side delivered many
+    times adds one candidate per task to the shuffle."""
+    from oddsframe.functions.odds import implied_probability
+
+    rows = clean_odds.filter(F.col("side").isNotNull())
+    moved = rows.groupBy("game_id", "side").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min_by("pinnacle_ml", delivery_order()).alias("opening_ml"),
+        F.max_by("pinnacle_ml", delivery_order()).alias("current_ml"))
+    return moved.withColumns({
+        "ml_change": F.col("current_ml") - F.col("opening_ml"),
+        "implied_change": implied_probability("current_ml") - implied_probability("opening_ml"),
+    })

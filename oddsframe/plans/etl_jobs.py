@@ -72,6 +72,11 @@ def pair_odds_sides_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.games(spark, data_dir)
 
 
+def line_movement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening against current moneyline of every game side."""
+    return g.line_movement(p.odds_rows(spark, data_dir))
+
+
 def map_team_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.map_team_names(p.odds_rows(spark, data_dir), p.aliases(spark, data_dir))
 
@@ -304,3 +309,11 @@ SELECT game_id, side, game_date, {R._season('game_date')} AS season, team, opp_t
        pinnacle_odds_ou, average_line_ou, average_odds_ou, percent_bet_ml, percent_bet_spread, percent_bet_ou,
        pts, total, feed, ingested_at
 FROM cur""")
+
+LINE_MOVEMENT_SQL = R.with_ctes(R.ODDS_ROWS, select=f"""
+SELECT game_id, side, deliveries, opening_ml, current_ml, current_ml - opening_ml AS ml_change,
+       {R._implied('current_ml')} - {R._implied('opening_ml')} AS implied_change
+FROM (SELECT game_id, side, count(*) AS deliveries,
+             first(pinnacle_ml ORDER BY ingested_at ASC, {R.TIE_ORDER.replace('DESC NULLS LAST', 'ASC NULLS FIRST')}) AS opening_ml,
+             first(pinnacle_ml ORDER BY ingested_at DESC, {R.TIE_ORDER}) AS current_ml
+      FROM odds WHERE side IS NOT NULL GROUP BY game_id, side)""")
