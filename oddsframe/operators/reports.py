@@ -86,3 +86,22 @@ def flat_stake_roi(ledger: DataFrame, stake: float = 100.0) -> DataFrame:
         "roi_percent": F.coalesce(F.round(F.try_divide(100.0 * F.col("profit"), F.col("total_staked")), 2), F.lit(0.0)),
     }).select("season", "bet_type", "price", "wins", "losses", "avg_odds", "total_bets",
               "total_staked", "profit", "win_rate", "roi_percent")
+
+
+def league_standings(games: DataFrame) -> DataFrame:
+    """Per team code and season: games, wins, losses, win share and mean
+    points scored and allowed, from both sides of every game with final
+    scores.  A tie counts as neither win nor loss."""
+    sides = F.explode(F.array(
+        F.struct(F.col("home_abbr").alias("team"), F.col("home_pts").alias("pf"), F.col("away_pts").alias("pa")),
+        F.struct(F.col("away_abbr").alias("team"), F.col("away_pts").alias("pf"), F.col("home_pts").alias("pa"))))
+    rows = (games.filter(F.col("home_pts").isNotNull() & F.col("away_pts").isNotNull())
+            .select("season", sides.alias("s")).select("season", "s.*")
+            .filter(F.col("team").isNotNull()))
+    out = rows.groupBy("team", "season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("pf") > F.col("pa")).alias("wins"),
+        F.count_if(F.col("pf") < F.col("pa")).alias("losses"),
+        F.avg("pf").alias("avg_points_for"), F.avg("pa").alias("avg_points_against"))
+    return out.withColumn("win_pct", F.col("wins") / F.col("games")).select(
+        "team", "season", "games", "wins", "losses", "win_pct", "avg_points_for", "avg_points_against")

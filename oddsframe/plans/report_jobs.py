@@ -18,6 +18,11 @@ def house_edge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.house_edge(p.games_vig(spark, data_dir))
 
 
+def league_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins, losses and scoring per team and season."""
+    return reports.league_standings(p.labelled_games(spark, data_dir, with_vig=False))
+
+
 def ledger(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """The bet ledger of every game, built lazily from the feeds."""
     return settle_bets(p.labelled_games(spark, data_dir, with_vig=False), keep=keep)
@@ -130,3 +135,12 @@ FROM (SELECT *, max(equity) OVER (PARTITION BY bet_type ORDER BY game_date, game
       FROM (SELECT *, sum(profit) OVER (PARTITION BY bet_type ORDER BY game_date, game_id, side
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
             FROM ledger))""")
+
+LEAGUE_STANDINGS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
+SELECT team, season, count(*) AS games, count(*) FILTER (WHERE pf > pa) AS wins,
+       count(*) FILTER (WHERE pf < pa) AS losses, count(*) FILTER (WHERE pf > pa) / count(*) AS win_pct,
+       avg(pf) AS avg_points_for, avg(pa) AS avg_points_against
+FROM (SELECT season, home_abbr AS team, home_pts AS pf, away_pts AS pa FROM labelled
+      UNION ALL SELECT season, away_abbr, away_pts, home_pts FROM labelled)
+WHERE team IS NOT NULL AND pf IS NOT NULL AND pa IS NOT NULL
+GROUP BY team, season""")

@@ -91,3 +91,5 @@ def test_calibrated_probabilities_and_persistence(spark, table):
     assert features == FEATURES and again == probs
     with pytest.raises(FileNotFoundError):
         store.load_model(spark, folder, "spread", "boosted_trees")
+    assert store.has_models(spark, folder, ["home_win"], ["calibrated_logistic"])
+    assert not store.has_models(spark, folder, ["home_win", "spread"], ["calibrated_logistic"])
