@@ -21,7 +21,7 @@ from oddsframe.models.split import split_train_test, stratified_folds
 from oddsframe.models.table import FEATURES, MARKET_BASELINES, MARKETS, complete_cases, model_table
 from oddsframe.operators import evaluation as ev
 from oddsframe.plans import pipeline as p
-from oddsframe.session import job_dir
+from oddsframe.session import code_tag, job_dir
 from oddsframe.sources.tables import write_table
 
 PARALLEL_FITS = 6
@@ -33,7 +33,10 @@ def _parallel(fn, items, workers: int = PARALLEL_FITS):
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, data_dir, "models")
+    """Folder of the saved market models, keyed by the code that fits them."""
+    from oddsframe.models import table as table_module
+
+    return job_dir(spark, data_dir, "models", code_tag(fit, table_module))
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,15 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def code_tag(*modules) -> str:
+    """Short hash of the source of the given modules: folders keyed by it
+    (stream checkpoints, saved models) start fresh when that code changes,
+    instead of resuming with results of older code."""
+    import inspect
+
+    digest = hashlib.sha1()
+    for module in modules:
+        digest.update(inspect.getsource(module).encode())
+    return digest.hexdigest()[:10]
