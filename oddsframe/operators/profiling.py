@@ -149,7 +149,8 @@ def equal_width_histogram(values: DataFrame, bins: dict[str, int]) -> DataFrame:
     spark = values.sparkSession
     v = values.filter(F.col("value").isNotNull() & ~F.isnan("value"))
     bounds = v.groupBy("measure").agg(F.min("value").alias("mn"), F.max("value").alias("mx"))
-    nbins = spark.createDataFrame(list(bins.items()), "measure string, n int")
+    nbins = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(int(n)).alias("n")) for m, n in bins.items()])))
     bounds = bounds.join(F.broadcast(nbins), "measure").select(
         "measure", "n",
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
