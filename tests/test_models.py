@@ -93,3 +93,16 @@ def test_calibrated_probabilities_and_persistence(spark, table):
         store.load_model(spark, folder, "spread", "boosted_trees")
     assert store.has_models(spark, folder, ["home_win"], ["calibrated_logistic"])
     assert not store.has_models(spark, folder, ["home_win", "spread"], ["calibrated_logistic"])
+
+
+def test_balanced_logistic_matches_exact_solution(table):
+    _, rows = fit.fit_balanced_logistic(table, FEATURES, "home_win")
+    pdf = table.select(*FEATURES, "home_win").toPandas()
+    x = pdf[FEATURES].to_numpy(float)
+    y = pdf["home_win"].to_numpy(float)
+    n1 = y.sum()
+    n0 = len(y) - n1
+    w = np.where(y == 1, len(y) / (2 * n1), len(y) / (2 * n0))
+    want = _newton(x, y, w)
+    got = np.array([c for _, c in rows])
+    assert np.all(np.abs(got - want) <= np.maximum(1e-3 * np.abs(want), 1e-4))
