@@ -106,3 +106,14 @@ def test_balanced_logistic_matches_exact_solution(table):
     want = _newton(x, y, w)
     got = np.array([c for _, c in rows])
     assert np.all(np.abs(got - want) <= np.maximum(1e-3 * np.abs(want), 1e-4))
+
+
+def test_tree_scores_are_stable_and_bounded(table):
+    # A small ensemble keeps this quick; the laws do not depend on its size.
+    model = fit.boosted_trees(FEATURES, "home_win", max_iter=5).fit(table)
+    first = fit.tree_probability(model, table).select("game_id", "probability_1").orderBy("game_id").collect()
+    again = fit.tree_probability(model, table).select("game_id", "probability_1").orderBy("game_id").collect()
+    assert first == again
+    assert all(0.0 <= r.probability_1 <= 1.0 for r in first)
+    ranked = sorted(zip(model.stages[-1].featureImportances.toArray(), FEATURES), key=lambda t: -t[0])
+    assert abs(sum(v for v, _ in ranked) - 1.0) < 1e-9 and all(v >= 0 for v, _ in ranked)
