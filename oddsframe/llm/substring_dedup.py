@@ -8,7 +8,7 @@ documents; factors of at least one window are duplicate spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,65 +20,74 @@ from oddsframe.llm.texts import slices, window_hashes, word_hashes
 
 # Text per reference block; a block is indexed in the memory of one task.
 BLOCK_BYTES = 8 << 20
-# Text whose windows are merged before they are sent to the blocks.
-BATCH_WORDS = 1 << 21
-ANSWERS = "doc long, starts binary, origins binary"
+# Words whose windows are merged before they are sent to the blocks.
+BATCH_WORDS = 1 << 20
 
+# Matched windows travel as columns: the documents, where in them the windows
+# start, and the first documents that hold the same words.
+MATCHES = ["docs", "starts", "origins"]
 
-def _pack(values: np.ndarray, kind: type) -> bytes:
-    return values.astype(kind).tobytes()
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as differences, with bytes of like rank together, which compresses well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """The integers of several :func:`pack` results, one after the other."""
+    width = np.dtype(kind).itemsize
+    found = [np.frombuffer(p, np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0].cumsum(dtype=kind) for p in parts]
+    return np.concatenate(found) if found else np.zeros(0, kind)
 
 
 def _first_owners(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each entry the smallest owner of an equal hash."""
-    order = np.lexsort((owners, hashes))
-    ranked = hashes[order]
-    opens = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(order) else order
-    least = np.repeat(owners[order][opens], np.diff(np.r_[opens, len(order)]))
     out = np.empty_like(owners)
-    out[order] = least
+    if len(hashes):
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        opens = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        out[order] = np.repeat(np.minimum.reduceat(owners[order], opens), np.diff(np.r_[opens, len(order)]))
     return out
 
 
-def _rows_by_document(docs: np.ndarray, starts: np.ndarray, origins: np.ndarray) -> list[tuple[int, bytes, bytes]]:
-    order = np.lexsort((starts, docs))
-    docs, starts, origins = docs[order], starts[order], origins[order]
-    cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1], True]) if len(docs) else [0]
-    return [(int(docs[a]), _pack(starts[a:b], np.int32), _pack(origins[a:b], np.int64)) for a, b in zip(cuts, cuts[1:])]
+def _split(keys: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple]:
+    """(key, columns) for each distinct key; rows keep their order."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, int)
+    for a, b in zip(cuts, cuts[1:]):
+        yield int(keys[a]), [c[order[a:b]] for c in columns]
 
 
-def _questions(size: int, blocks: int):
+def _ask(size: int, blocks: int):
     """Windows of many documents as one row for each reference block.
 
-    Of windows that repeat within the batch only the first goes to its block;
-    the others are answered here, and travel through a block chosen by document,
-    so a passage that everyone quotes does not pile up in one place.
+    Of windows that repeat within the batch only the first goes to its block.
+    The others are answered here and travel by document, so a passage that
+    everyone quotes does not pile up in one place.
     """
 
-    def ask(docs: list[int], words: list[np.ndarray]) -> Iterator[tuple]:
+    def rows(docs: list[int], words: list[np.ndarray]) -> Iterator[tuple]:
         windows = [window_hashes(w, size) for w in words]
-        counts = np.array([len(w) for w in windows])
+        counts = [len(w) for w in windows]
         hashes = np.concatenate(windows)
         owners = np.repeat(np.array(docs, np.int64), counts)
         starts = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
         first = _first_owners(hashes, owners)
         known = first < owners
-        for doc, at, origin in _rows_by_document(owners[known], starts[known], first[known]):
-            yield doc % blocks, None, None, None, doc, at, origin
-        hashes, owners, starts = hashes[~known], owners[~known], starts[~known]
-        block = (hashes >> np.uint64(32)) % np.uint64(blocks)
-        order = np.argsort(block, kind="stable")
-        cuts = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
-        for b in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[b] : cuts[b + 1]]
-            yield int(b), _pack(hashes[own], np.uint64), _pack(owners[own], np.int64), _pack(starts[own], np.int32), None, None, None
+        for group, match in _split(owners[known] % blocks, [owners[known], starts[known], first[known]]):
+            yield group, None, *map(pack, match)
+        asked = ~known
+        for block, (h, o, s) in _split((hashes[asked] >> np.uint64(32)) % np.uint64(blocks), [hashes[asked], owners[asked], starts[asked]]):
+            yield block, h.tobytes(), pack(o), pack(s), None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out() -> pa.RecordBatch:
-            columns = zip(*ask(docs, words))
-            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
-            names = ["block", "hashes", "owners", "places", "doc", "starts", "origins"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            kinds = [pa.int64(), *[pa.binary()] * 4]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows(docs, words)), kinds)], names=["block", "hashes", *MATCHES])
 
         docs, words, held = [], [], 0
         for batch in slices(batches):
@@ -98,19 +107,27 @@ def _questions(size: int, blocks: int):
     return run
 
 
-def _answer_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _answer(blocks: int):
     """Look up every window of one reference block; pass on what is known already."""
-    ready = rows[rows["doc"].notna()]
-    asked = rows[rows["doc"].isna()]
-    found = [(int(d), s, o) for d, s, o in zip(ready["doc"], ready["starts"], ready["origins"])]
-    if len(asked):
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, ready = rows[rows["hashes"].notna()], rows[rows["hashes"].isna()]
         hashes = np.frombuffer(b"".join(asked["hashes"]), np.uint64)
-        owners = np.frombuffer(b"".join(asked["owners"]), np.int64)
-        starts = np.frombuffer(b"".join(asked["places"]), np.int32)
+        owners, starts = unpack(asked["docs"], np.int64), unpack(asked["starts"], np.int32)
         first = _first_owners(hashes, owners)
         earlier = first < owners
-        found += _rows_by_document(owners[earlier], starts[earlier], first[earlier])
-    return pd.DataFrame(found, columns=["doc", "starts", "origins"])
+        found = [(group, *map(pack, match)) for group, match in _split(
+            owners[earlier] % blocks, [owners[earlier], starts[earlier], first[earlier]])]
+        found += ready[["block", *MATCHES]].itertuples(index=False, name=None)
+        return pd.DataFrame(found, columns=["part", *MATCHES])
+
+    return run
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document with matched windows."""
+    docs, starts, origins = unpack(rows["docs"], np.int64), unpack(rows["starts"], np.int32), unpack(rows["origins"], np.int64)
+    return pd.DataFrame([(doc, pack(s), pack(o)) for doc, (s, o) in _split(docs, [starts, origins])], columns=["doc", "starts", "origins"])
 
 
 def parse_factors(starts: np.ndarray, origins: np.ndarray, size: int) -> list[tuple[int, int, int]]:
@@ -144,23 +161,20 @@ def duplicate_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(16, -(-total // BLOCK_BYTES))
     source = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
-    asked = source.mapInArrow(
-        _questions(size, blocks),
-        "block long, hashes binary, owners binary, places binary, doc long, starts binary, origins binary")
-    answers = asked.groupBy("block").applyInPandas(_answer_block, ANSWERS)
-    found = answers.groupBy("doc").agg(F.collect_list(F.struct("starts", "origins")).alias("found"))
-    joined = source.join(found, source["_key"] == found["doc"], "left").select("_key", "_text", "found")
+    asked = source.mapInArrow(_ask(size, blocks), "block long, hashes binary, docs binary, starts binary, origins binary")
+    answers = asked.groupBy("block").applyInPandas(_answer(blocks), "part long, docs binary, starts binary, origins binary")
+    found = answers.groupBy("part").applyInPandas(_by_document, "doc long, starts binary, origins binary")
+    joined = source.join(found, source["_key"] == found["doc"], "left").select("_key", "_text", "starts", "origins")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for doc, body, parts in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, body, starts, origins in zip(*(c.to_pylist() for c in batch.columns)):
                 words = (body or "").encode("utf-8", "surrogatepass").split()
                 factors = []
-                if parts:
-                    starts = np.frombuffer(b"".join(p["starts"] for p in parts), np.int32)
-                    origins = np.frombuffer(b"".join(p["origins"] for p in parts), np.int64)
-                    factors = [f for f in parse_factors(starts, origins, size) if f[1] <= len(words)]
+                if starts:
+                    factors = parse_factors(unpack([starts], np.int32), unpack([origins], np.int64), size)
+                    factors = [f for f in factors if f[1] <= len(words)]
                 kept, at = [], 0
                 for start, end, _ in factors:
                     kept += words[at:start]
