@@ -29,16 +29,19 @@ MATCHES = ["docs", "starts", "origins"]
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as differences, with bytes of like rank together, which compresses well."""
+    """Compressed integers: their differences, with bytes of like rank together."""
     steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    planes = steps.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
     """The integers of several :func:`pack` results, one after the other."""
-    width = np.dtype(kind).itemsize
-    found = [np.frombuffer(p, np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0].cumsum(dtype=kind) for p in parts]
-    return np.concatenate(found) if found else np.zeros(0, kind)
+    width, found = np.dtype(kind).itemsize, [np.zeros(0, kind)]
+    for part in parts:
+        planes = pa.decompress(part[8:], int.from_bytes(part[:8], "little"), codec="zstd", asbytes=True)
+        found.append(np.frombuffer(planes, np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0].cumsum(dtype=kind))
+    return np.concatenate(found)
 
 
 def _first_owners(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
