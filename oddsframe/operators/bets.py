@@ -24,8 +24,7 @@ def distinct_bets(wagers: DataFrame) -> DataFrame:
 def fill_odds_gaps(bets: DataFrame, cols: tuple[str, ...] = ("open_odds", "close_odds")) -> DataFrame:
     """Fill missing odds of each bet from the latest earlier known value of
     its game (bets ordered by placed_at, then bet_id), else the earliest
-    later one.  A two-level ordered scan, so a marquee game holding a large
-    share of the bets is spread over several tasks."""
+    later one."""
     return fill_gaps(bets, ["game_id"], ["placed_at", "bet_id"], list(cols))
 
 

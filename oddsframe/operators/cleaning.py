@@ -14,18 +14,6 @@ def trim_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Trim header names; the first column whose lower-cased name is a game
-    id alias is renamed ``game_id`` when no column already has that name."""
-    names = [c.strip() for c in df.columns]
-    if "game_id" not in names:
-        for i, name in enumerate(names):
-            if name.lower() in GAME_ID_ALIASES:
-                names[i] = "game_id"
-                break
-    return df.toDF(*names)
-
-
 def find_game_id_column(df: DataFrame) -> str | None:
     """Name of the first column that holds a game id, or None."""
     for name in df.columns:
@@ -34,11 +22,6 @@ def find_game_id_column(df: DataFrame) -> str | None:
     return None
 
 
-def prefix_columns(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
-    """Prefix every column except the join keys in ``keep``."""
-    return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}{c}") for c in df.columns])
-
-
 def dedupe_columns(df: DataFrame) -> DataFrame:
     """Keep the first of any columns whose names differ only by case."""
     seen, keep = set(), []
@@ -60,46 +43,3 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def coerce_numeric(df: DataFrame, cols: list[str], mode: str = "coerce") -> DataFrame:
-    """Convert text columns to doubles.
-
-    ``coerce``: a value that does not parse becomes NULL.  ``ignore``: a
-    column converts only if every non-null value parses, else it stays as
-    it is (one counting pass decides for all columns at once).
-    """
-    from oddsframe.functions.numeric import parse_number
-
-    if mode == "coerce":
-        return df.withColumns({c: parse_number(c) for c in cols})
-    if mode != "ignore":
-        raise ValueError(f"unknown mode {mode!r}")
-    bad = df.agg(*[F.count_if(F.col(c).isNotNull() & parse_number(c).isNull()).alias(c)
-                   for c in cols]).first()
-    return df.withColumns({c: parse_number(c) for c in cols if bad[c] == 0})
-
-
-def fill_constant(df: DataFrame, cols: list[str], value=0) -> DataFrame:
-    """Replace NULL (and NaN) in ``cols`` with a constant."""
-    return df.withColumns({c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(value))
-                           .cast(df.schema[c].dataType) for c in cols})
-
-
-def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows missing any of ``cols``."""
-    return df.na.drop(subset=cols)
-
-
-def fill_median(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace NULLs with each column's exact median (mean of the two middle
-    values for an even count).
-
-    Each median is a distributed exact quantile, a scalar then applied to
-    every row as a literal.
-    """
-    from oddsframe.operators.profiling import exact_median
-
-    medians = {c: exact_median(df, c) for c in cols}
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast(df.schema[c].dataType))
-                           for c in cols})

@@ -1,4 +1,4 @@
-"""Ordered scans (running sums, running peaks, gap filling) that stay
+"""Ordered scans (running sums and peaks) that stay
 parallel when a few keys hold most of the rows.
 
 A window partitioned by a key with few values (a market, a strategy, one
@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from oddsframe.session import ensure_checkpoint_dir, ship_by_value
 
-PART, EDGE, SEQ = "_part", "_edge", "_seq"
+PART = "_part"
 
 
 def default_parts(df: DataFrame) -> int:
@@ -60,31 +60,19 @@ def _materialize(local: DataFrame) -> DataFrame:
     return local.checkpoint(eager=True)
 
 
-def _concat(batches) -> pd.DataFrame | None:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return None
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+def _key_runs(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Integer id of each row's key run (rows arrive sorted by key); missing
+    values of a key column equal each other."""
+    changed = np.zeros(len(pdf), bool)
+    for k in keys:
+        now, before = pdf[k], pdf[k].shift()
+        changed |= ((now != before) & ~(now.isna() & before.isna())).to_numpy(bool)
+    changed[0] = False
+    return changed.cumsum()
 
 
-def _key_frame(pdf: pd.DataFrame, keys: list[str]) -> pd.Series:
-    """Integer id of each row's key run (rows arrive sorted by key)."""
-    if not keys:
-        return pd.Series(np.zeros(len(pdf), dtype=np.int64), index=pdf.index)
-    k = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-    changed = (k != k.shift()).any(axis=1)
-    # NaN/None never equal themselves; treat two missing keys as equal.
-    both_missing = (k.isna() & k.shift().isna()).all(axis=1) if len(keys) else False
-    changed = changed & ~both_missing
-    changed.iloc[0] = True
-    return changed.cumsum() - 1
-
-
-def _mark(pdf: pd.DataFrame, run: pd.Series) -> pd.DataFrame:
-    pdf[PART] = np.int32(TaskContext.get().partitionId())
-    pdf[EDGE] = (run == run.iloc[0]) | (run == run.iloc[-1])
-    pdf[SEQ] = np.arange(len(pdf), dtype=np.int64)
-    return pdf
+def _same_key(a: pd.Series, b: pd.Series, keys: list[str]) -> bool:
+    return all((pd.isna(a[k]) and pd.isna(b[k])) or a[k] == b[k] for k in keys)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -110,26 +98,29 @@ def running_totals(df: DataFrame, keys: list[str], order, sums: dict[str, str],
     """
     parts = parts or default_parts(df)
     in_schema = df.schema
-    out_fields = [T.StructField(PART, T.IntegerType()), T.StructField(EDGE, T.BooleanType()),
-                  T.StructField(SEQ, T.LongType())]
-    out_fields += [T.StructField(o, T.DoubleType()) for o in sums]
+    out_fields = [T.StructField(PART, T.IntegerType())] + [T.StructField(o, T.DoubleType()) for o in sums]
     if peak:
         out_fields.append(T.StructField(peak[0], T.DoubleType()))
     schema = T.StructType(in_schema.fields + out_fields)
     sum_items = list(sums.items())
 
     def scan(batches):
-        pdf = _concat(batches)
-        if pdf is None:
-            return
-        run = _key_frame(pdf, keys)
-        pdf = _mark(pdf, run)
-        for out, src in sum_items:
-            pdf[out] = pd.to_numeric(pdf[src], errors="coerce").fillna(0.0).astype("float64") \
-                .groupby(run.values).cumsum()
-        if peak:
-            pdf[peak[0]] = pdf[peak[1]].groupby(run.values).cummax()
-        yield pdf
+        """Batch by batch; only the last row is carried from one to the next."""
+        last = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            run = _key_runs(pdf, keys)
+            goes_on = (run == 0) & (last is not None and _same_key(last, pdf.iloc[0], keys))
+            pdf[PART] = np.int32(TaskContext.get().partitionId())
+            for out, src in sum_items:
+                values = pd.to_numeric(pdf[src], errors="coerce").fillna(0.0).astype("float64")
+                pdf[out] = values.groupby(run).cumsum() + (goes_on * last[out] if last is not None else 0.0)
+            if peak:
+                top = pdf[peak[1]].groupby(run).cummax()
+                pdf[peak[0]] = np.where(goes_on, np.maximum(top, last[peak[0]]), top) if last is not None else top
+            last = pdf.iloc[-1]
+            yield pdf
 
     local = _materialize(_ranged(df, keys, order, parts).mapInPandas(scan, schema))
 
@@ -137,7 +128,7 @@ def running_totals(df: DataFrame, keys: list[str], order, sums: dict[str, str],
             for out, src in sum_items]
     if peak:
         aggs.append(F.max(peak[0]).alias("_lmax"))
-    summary = local.filter(F.col(EDGE)).groupBy(*keys, PART).agg(*aggs)
+    summary = local.groupBy(*keys, PART).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, PART, *([F.col("_lmax")] if peak else []),
@@ -159,51 +150,16 @@ def running_totals(df: DataFrame, keys: list[str], order, sums: dict[str, str],
     return out.select(*in_schema.names, *sums, *([peak[0]] if peak else []))
 
 
-def fill_gaps(df: DataFrame, keys: list[str], order, cols: list[str],
-              parts: int | None = None) -> DataFrame:
+def fill_gaps(df: DataFrame, keys: list[str], order, cols: list[str]) -> DataFrame:
     """Fill NULLs of ``cols`` within each key: first from the latest earlier
-    non-null value, else from the earliest later one; known values stay."""
-    parts = parts or default_parts(df)
-    in_schema = df.schema
-    extra = [T.StructField(PART, T.IntegerType()), T.StructField(EDGE, T.BooleanType()),
-             T.StructField(SEQ, T.LongType())]
-    for c in cols:
-        extra += [T.StructField(f"_ff_{c}", T.DoubleType()), T.StructField(f"_bf_{c}", T.DoubleType())]
-    schema = T.StructType(in_schema.fields + extra)
-
-    def scan(batches):
-        pdf = _concat(batches)
-        if pdf is None:
-            return
-        run = _key_frame(pdf, keys)
-        pdf = _mark(pdf, run)
-        for c in cols:
-            values = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
-            grouped = values.groupby(run.values)
-            pdf[f"_ff_{c}"] = grouped.ffill()
-            pdf[f"_bf_{c}"] = grouped.bfill()
-        yield pdf
-
-    local = _materialize(_ranged(df, keys, order, parts).mapInPandas(scan, schema))
-    aggs = []
-    for c in cols:
-        known = F.col(c).isNotNull()
-        aggs += [F.max_by(c, F.when(known, F.col(SEQ))).alias(f"_last_{c}"),
-                 F.min_by(c, F.when(known, F.col(SEQ))).alias(f"_first_{c}")]
-    summary = local.filter(F.col(EDGE)).groupBy(*keys, PART).agg(*aggs)
-    by_key = Window.partitionBy(*keys)
-    before = by_key.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    after = by_key.orderBy(PART).rowsBetween(1, Window.unboundedFollowing)
-    carry = summary.select(
-        *keys, PART, F.count(F.lit(1)).over(by_key).alias("_n_parts"),
-        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_cf_{c}") for c in cols],
-        *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_cb_{c}") for c in cols],
-    ).filter(F.col("_n_parts") > 1).drop("_n_parts")
-    out = _join_carry(local, carry, keys)
-    out = out.withColumns({
-        c: F.coalesce(F.col(c), F.col(f"_ff_{c}"), F.col(f"_cf_{c}"), F.col(f"_bf_{c}"), F.col(f"_cb_{c}"))
-        .cast(in_schema[c].dataType) for c in cols})
-    return out.select(*in_schema.names)
+    non-null value, else from the earliest later one; known values stay.
+
+    A plain window: for keys of bounded size, such as the bets of one game."""
+    by_key = Window.partitionBy(*keys).orderBy(*_as_cols(order))
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, 0)
+    later = by_key.rowsBetween(0, Window.unboundedFollowing)
+    return df.withColumns({
+        c: F.coalesce(F.last(c, ignorenulls=True).over(earlier), F.first(c, ignorenulls=True).over(later)) for c in cols})
 
 
 # The local scans run in Python workers; ship this module's code with them.

@@ -30,7 +30,11 @@ def _num(text: Column) -> Column:
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``_body`` (the body as a string map, NULL unless it is one JSON
     object) and ``_features`` (the feature object as a string map)."""
-    body = F.from_json(F.col("body"), "map<string,string>")
+    # A mark behind the body shows whether the parser got there: text after the
+    # object, or a second object, moves or hides it.
+    parts = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = F.ltrim("body").startswith("{") & (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == "end")
+    body = F.when(whole, F.from_json(F.try_element_at(parts, F.lit(1)), "map<string,string>"))
     return requests.withColumn("_body", body).withColumn(
         "_features", F.from_json(F.try_element_at(F.col("_body"), F.lit("features")), "map<string,string>"))
 

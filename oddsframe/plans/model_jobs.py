@@ -18,13 +18,15 @@ from oddsframe.models import persistence as store
 from oddsframe.models.metrics import holdout_metrics
 from oddsframe.models.scaling import scaled_columns, scaling_stats
 from oddsframe.models.split import split_train_test, stratified_folds
-from oddsframe.models.table import FEATURES, MARKET_BASELINES, MARKETS, complete_cases, model_table
+from oddsframe.models.table import FEATURES, MARKETS, complete_cases, model_table
 from oddsframe.operators import evaluation as ev
 from oddsframe.plans import pipeline as p
-from oddsframe.session import code_tag, job_dir
+from oddsframe.session import job_dir
 from oddsframe.sources.tables import write_table
 
 PARALLEL_FITS = 6
+# Raised when features or fits change, so that older models are not loaded.
+MODEL_VERSION = 2
 
 
 def _parallel(fn, items, workers: int = PARALLEL_FITS):
@@ -33,10 +35,8 @@ def _parallel(fn, items, workers: int = PARALLEL_FITS):
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the saved market models, keyed by the code that fits them."""
-    from oddsframe.models import table as table_module
-
-    return job_dir(spark, data_dir, "models", code_tag(fit, table_module))
+    """Folder of the saved market models."""
+    return job_dir(spark, data_dir, "models", f"v{MODEL_VERSION}")
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +163,14 @@ def train_market_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_models(spark: SparkSession, data_dir: str) -> str:
-    """The folder of saved market models, training them when none exist."""
+    """The folder of saved market models.  They are trained when none exist;
+    that only some exist is an error."""
     mdir = model_dir(spark, data_dir)
-    if not store.has_models(spark, mdir, MARKETS):
+    missing = store.missing_models(spark, mdir, MARKETS)
+    if len(missing) == len(MARKETS) * len(store.FAMILIES):
         train_market_models_job(spark, data_dir)
+    elif missing:
+        raise FileNotFoundError(f"no saved models for {missing} in {mdir}")
     return mdir
 
 
@@ -174,7 +178,7 @@ def evaluate_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved models (failing if one is missing), rebuild the test
     games from the split seed and write the comparison table."""
     mdir = ensure_models(spark, data_dir)
-    test = split_train_test(model_rows(spark, data_dir)).filter(F.col("split") == "test")
+    test = split_train_test(model_rows(spark, data_dir)).filter(F.col("split") == "test").cache()
     scored = None
     for market in MARKETS:
         for family in store.FAMILIES:
@@ -201,7 +205,7 @@ def score_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every game of the model table with each market's saved
     boosted-tree model."""
     mdir = ensure_models(spark, data_dir)
-    table = model_rows(spark, data_dir)
+    table = model_rows(spark, data_dir).cache()
     out = None
     for market in MARKETS:
         model, _ = store.load_model(spark, mdir, market, "boosted_trees")
@@ -237,8 +241,8 @@ def tune_logistic_job(spark: SparkSession, data_dir: str, cs=TUNE_CS, folds: int
     best = max(cs, key=lambda c: (means[c], -c))
     stats = scaling_stats(dealt, FEATURES)
     scaled = dealt.withColumns({f: (F.col(f) - m) / s for f, (m, s) in stats.items()})
-    final = fit.fit_l2_logistic(scaled, FEATURES, "home_win", best)
-    final.write().overwrite().save(job_dir(spark, data_dir, "models", "tuned_logistic"))
+    final = fit.scaled_pipeline(fit.fit_l2_logistic(scaled, FEATURES, "home_win", best), stats)
+    store.save_model(spark, final, model_dir(spark, data_dir), "home_win", "tuned_logistic", FEATURES)
     dealt.unpersist()
     return spark.createDataFrame([(float(c), float(means[c]), c == best) for c in cs],
                                  "c double, mean_auc double, chosen boolean")

@@ -5,7 +5,6 @@ contains only the joins its output needs."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oddsframe.operators import features, games as g
 from oddsframe.sources import box_scores as box_src
@@ -69,11 +68,6 @@ def labelled_games(spark: SparkSession, data_dir: str, with_vig: bool = True) ->
     return features.market_vig(out) if with_vig else out
 
 
-def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row per (game, side) of the odds feed."""
-    return odds_src.current_odds(odds_rows(spark, data_dir))
-
-
 def games_vig(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games with the market margins only (no box scores needed)."""
     return features.market_vig(games(spark, data_dir))
@@ -81,7 +75,3 @@ def games_vig(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coded_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.attach_team_codes(games(spark, data_dir), aliases(spark, data_dir))
-
-
-def select_as(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -1,8 +1,8 @@
 """Session helpers: a tuned local session and the shared output folders.
 
 Jobs that write tables or checkpoints use the folder the cluster names in
-``spark.checkpoint.dir``; only when that is unset (local runs, tests) do we
-fall back to the session's warehouse folder.
+``spark.checkpoint.dir``; a local session without one uses its warehouse
+folder.
 """
 
 from __future__ import annotations
@@ -41,20 +41,13 @@ def local_session(cores: int = 8, app: str = "oddsframe", **conf: str) -> SparkS
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs rely on to an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a live session
-            pass
-
-
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for written tables: the cluster's checkpoint folder,
-    else the session's warehouse folder."""
+    """Shared folder for written tables: the cluster's checkpoint folder or, in
+    a local session without one, the warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     if root.startswith("file:"):
         root = root[len("file:"):]
@@ -79,7 +72,8 @@ def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so outputs of different
     inputs never overwrite each other."""
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:8]
     safe = "".join(ch if ch.isalnum() else "_" for ch in base)
     return f"{safe}_{digest}"
 
@@ -95,15 +89,3 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
-
-
-def code_tag(*modules) -> str:
-    """Short hash of the source of the given modules: folders keyed by it
-    (stream checkpoints, saved models) start fresh when that code changes,
-    instead of resuming with results of older code."""
-    import inspect
-
-    digest = hashlib.sha1()
-    for module in modules:
-        digest.update(inspect.getsource(module).encode())
-    return digest.hexdigest()[:10]

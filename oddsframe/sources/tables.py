@@ -18,6 +18,17 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.FEEDS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter under which a feed can be read as a stream: the
+    feed's own folder of part files or, if it is a single file, the data folder
+    with a filter on its name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), None
+    return data_dir, f"{name}.parquet"
+
+
 def read_optional(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """Read a table that may be absent: a missing path gives an empty table
     of the schema instead of failing."""
@@ -48,6 +59,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return back.select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header row, as the staged stages are exchanged."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+# Every text survives these settings: quotes are doubled, spaces and line breaks kept.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "quoteAll": True, "multiLine": True, "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite a CSV folder with a header row; returns it as read back, all text."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**CSV_OPTIONS).csv(path)
+
+
+def first_existing(spark: SparkSession, paths: list[str]) -> str:
+    """The first path that exists; none is an error."""
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            return path
+    raise FileNotFoundError(f"none of these exists: {', '.join(paths)}")

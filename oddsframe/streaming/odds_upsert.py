@@ -1,11 +1,11 @@
 """Current lines from the odds feed read as a stream.
 
-Each micro-batch is reduced to its latest delivery per (game_id, side) and
-written under ``updates/batch_id=N``.  The current table is the same
-reduction over all batch outputs: the row with the greatest
-``ingested_at`` wins, so a late row never overwrites a newer one, exact
-repeats change nothing, and the result does not depend on how the feed
-was cut into batches or how often the job restarted.
+Each micro-batch merges its deliveries into the latest version of the table
+and writes the next one under ``current/batch_id=N``.  The row with the
+greatest ``ingested_at`` wins per (game_id, side), so a late row never
+overwrites a newer one, exact repeats change nothing, and the result does not
+depend on how the feed was cut into batches.  A batch that runs again after a
+failure starts from the version before it, and a reader sees only one version.
 """
 
 from __future__ import annotations
@@ -33,17 +33,34 @@ def read_odds_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder)
 
 
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    """Batches whose version of the table is complete, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/current")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    done = [f.getPath() for f in files.listStatus(path)
+            if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    return sorted(int(p.getName().split("=")[1]) for p in done)
+
+
+def _version_path(target: str, batch_id: int) -> str:
+    return f"{target}/current/batch_id={batch_id:020d}"
+
+
 def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Write one micro-batch's latest row per (game_id, side)."""
+    """Write the table as it is after this micro-batch."""
+    spark = batch.sparkSession
     latest = current_odds(clean_odds(batch, None, None))
-    latest.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id:020d}")
+    earlier = [v for v in _versions(spark, target) if v < batch_id]
+    if earlier:
+        latest = current_odds(latest.unionByName(spark.read.parquet(_version_path(target, earlier[-1]))))
+    latest.write.mode("overwrite").parquet(_version_path(target, batch_id))
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current row per (game_id, side) over every committed batch."""
-    updates = spark.read.parquet(f"{target}/updates").drop("batch_id")
-    return current_odds(updates.select(*CURRENT_COLUMNS, "location")
-                        if "location" in updates.columns else updates).select(*CURRENT_COLUMNS)
+    """The current row per (game_id, side) after the last committed batch."""
+    return spark.read.parquet(_version_path(target, _versions(spark, target)[-1])).select(*CURRENT_COLUMNS)
 
 
 def run_odds_upsert(spark: SparkSession, folder: str, target: str, checkpoint: str,

@@ -8,7 +8,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_root
 from oddsframe.operators import evaluation as ev

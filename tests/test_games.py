@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from oddsframe.operators import features, games as g
 from oddsframe.operators.ledger import settle_bets
@@ -92,3 +91,12 @@ def test_bad_date_fails(spark):
     rows = [_row("1", "Home", "A", "B", -150.0, date="2019-13-45")]
     with pytest.raises(Exception):
         _odds(spark, rows).collect()
+
+
+def test_games_table_has_every_game_once(spark, sf0001):
+    from oddsframe.plans import etl_jobs
+
+    full = etl_jobs.games_table_job(spark, sf0001)
+    games = etl_jobs.pair_odds_sides_job(spark, sf0001)
+    assert full.count() == full.select("game_id").distinct().count() == games.count()
+    assert full.filter("estimated_pace is not null and home_off_rating is not null and home_rim_freq is not null").count() > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import tempfile
 
 import numpy as np
@@ -91,8 +92,9 @@ def test_calibrated_probabilities_and_persistence(spark, table):
     assert features == FEATURES and again == probs
     with pytest.raises(FileNotFoundError):
         store.load_model(spark, folder, "spread", "boosted_trees")
-    assert store.has_models(spark, folder, ["home_win"], ["calibrated_logistic"])
-    assert not store.has_models(spark, folder, ["home_win", "spread"], ["calibrated_logistic"])
+    assert store.missing_models(spark, folder, ["home_win"], ["calibrated_logistic"]) == []
+    assert store.missing_models(spark, folder, ["home_win", "spread"], ["calibrated_logistic"]) == [
+        ("spread", "calibrated_logistic")]
 
 
 def test_balanced_logistic_matches_exact_solution(table):
@@ -117,3 +119,51 @@ def test_tree_scores_are_stable_and_bounded(table):
     assert all(0.0 <= r.probability_1 <= 1.0 for r in first)
     ranked = sorted(zip(model.stages[-1].featureImportances.toArray(), FEATURES), key=lambda t: -t[0])
     assert abs(sum(v for v, _ in ranked) - 1.0) < 1e-9 and all(v >= 0 for v, _ in ranked)
+
+
+def _games(spark, count: int = 400):
+    """Games made up for these tests, with labels that follow one feature."""
+    from oddsframe.models.table import FEATURES, MARKETS
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(count):
+        values = [rng.gauss(0, 1) for _ in FEATURES]
+        rows.append((f"{i:010d}", *values, *[int(values[0] + rng.gauss(0, 1) > 0) for _ in MARKETS]))
+    types = ", ".join(["game_id string", *[f"{f} double" for f in FEATURES], *[f"{m} int" for m in MARKETS.values()]])
+    return spark.createDataFrame(rows, types)
+
+
+def test_trees_do_not_depend_on_partitions(spark):
+    from oddsframe.models.table import FEATURES, MARKETS
+
+    label, games = MARKETS["home_win"], _games(spark)
+    scores = []
+    for parts in (2, 7):
+        table = fit.prepare_for_fit(games.repartition(parts))
+        for model in (fit.boosted_trees(FEATURES, label, max_iter=4), fit.random_forest(FEATURES, label, num_trees=4)):
+            rows = fit.tree_probability(model.fit(table), games).select("game_id", "probability_1").collect()
+            scores.append(dict(map(tuple, rows)))
+    assert scores[0] == scores[2] and scores[1] == scores[3]
+
+
+def test_scaled_pipeline_scores_raw_rows(spark, tmp_path):
+    from oddsframe.models.table import FEATURES, MARKETS
+
+    games = _games(spark)
+    model, stats, _ = fit.fit_logistic(games, FEATURES, MARKETS["home_win"])
+    store.save_model(spark, fit.scaled_pipeline(model, stats), str(tmp_path), "home_win", "tuned_logistic", FEATURES)
+    loaded, features = store.load_model(spark, str(tmp_path), "home_win", "tuned_logistic")
+    scaled = games.withColumns({f: (F.col(f) - m) / s for f, (m, s) in stats.items()})
+    want = dict(map(tuple, fit.tree_probability(model, fit.assembler(FEATURES).transform(scaled)).select("game_id", "probability_1").collect()))
+    got = dict(map(tuple, fit.tree_probability(loaded, games).select("game_id", "probability_1").collect()))
+    assert features == FEATURES and got == pytest.approx(want)
+
+
+def test_some_missing_models_are_an_error(spark, monkeypatch, tmp_path):
+    from oddsframe.plans import model_jobs
+
+    monkeypatch.setattr(model_jobs, "model_dir", lambda spark, data_dir: str(tmp_path))
+    spark.range(1).selectExpr("'x' AS manifest").write.text(store.model_path(str(tmp_path), "spread", "boosted_trees") + "_manifest")
+    with pytest.raises(FileNotFoundError, match="home_win"):
+        model_jobs.ensure_models(spark, "unused")

@@ -35,14 +35,26 @@ def test_running_totals_equal_window(skewed, parts):
     assert out.count() == skewed.count()
 
 
-@pytest.mark.parametrize("parts", [1, 5])
-def test_fill_gaps_equal_window(skewed, parts):
-    out = fill_gaps(skewed, ["k"], ["t"], ["x"], parts=parts)
-    w = Window.partitionBy("k").orderBy("t")
-    ref = skewed.withColumn("f", F.coalesce(
-        "x", F.last("x", True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        F.first("x", True).over(w.rowsBetween(0, Window.unboundedFollowing)))).select("t", "f")
-    assert out.join(ref, "t").filter(~F.col("x").eqNullSafe(F.col("f"))).count() == 0
+def test_fill_gaps_row_by_row(skewed):
+    got = {r.t: r.x for r in fill_gaps(skewed, ["k"], ["t"], ["x"]).collect()}
+    rows = sorted(skewed.collect(), key=lambda r: r.t)
+    for i, row in enumerate(rows):
+        before = [r.x for r in rows[: i + 1] if r.k == row.k and r.x is not None]
+        after = [r.x for r in rows[i:] if r.k == row.k and r.x is not None]
+        assert got[row.t] == (before[-1] if before else after[0] if after else None)
+
+
+def test_running_totals_with_one_of_two_keys_missing(spark):
+    rows = [("a", None, i, 1.0) for i in range(30)] + [(None, None, i, 1.0) for i in range(5)] + [("a", "b", 0, 7.0)]
+    df = spark.createDataFrame(rows, "k string, l string, t int, v double")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        out = running_totals(df, ["k", "l"], ["t"], {"s": "v"}, peak=("top", "s"), parts=3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert len(out) == len(rows)
+    assert all(r.s == r.top == (7.0 if r.l else r.t + 1) for r in out)
 
 
 def test_fill_gaps_example(spark):

@@ -18,6 +18,13 @@ BODIES = [
     (8, "ev", '{"odds": 150, "probability": 0.5}'),
     (9, "predict_ev", '{"odds": -110, "bet_type": "ml", "stake": 25, "features": {' + FEATURES + '}}'),
     (10, "ev", '[1, 2]'),
+    (11, "ev", "{'odds': -110, 'probability': 0.5}"),
+    (12, "ev", '{"odds": -110, "probability": 0.5} trailing'),
+    (13, "ev", '{"odds": -110, "probability": 0.5}{"a": 1}'),
+    (14, "ev", '{"odds": -110, "probability": 0.5}, {"a": 1}'),
+    (15, "ev", '{"odds": -110, "probability": 0.5}], [{"a": 1}'),
+    (16, "ev", '"{}"'),
+    (17, "ev", None),
 ]
 
 
@@ -25,7 +32,7 @@ def test_reasons(spark):
     df = spark.createDataFrame(BODIES, "request_id long, endpoint string, body string")
     got = {r.request_id: r.reason for r in rq.validate_requests(df).collect()}
     assert got == {1: "malformed_json", 2: "bad_odds", 3: "bad_odds", 4: "bad_stake", 5: "bad_probability",
-                   6: "bad_bet_type", 7: "missing_features", 8: None, 9: None, 10: "malformed_json"}
+                   6: "bad_bet_type", 7: "missing_features", 8: None, 9: None, **{i: "malformed_json" for i in range(10, 18)}}
 
 
 def test_features_and_pricing(spark):

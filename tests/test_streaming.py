@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from conftest import data_root
 from oddsframe.sources.odds import clean_odds, current_odds
@@ -65,3 +64,21 @@ def test_request_scoring_stream_matches_batch(spark):
         os.path.join(data_dir, "bet_requests.parquet"))), models)
     assert out.count() == batch.count() > 0
     assert out.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_streams_read_folders_of_part_files(spark):
+    """Both stream jobs give the batch result when a feed is a folder, and resume."""
+    from oddsframe.operators import requests as rq
+    from oddsframe.plans.stream_jobs import odds_feed_upsert_job, price_ev_requests_job
+
+    source, work = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="folders-")
+    odds = spark.read.schema(ODDS_LINES).parquet(os.path.join(source, "odds_lines.parquet"))
+    requests = spark.read.parquet(os.path.join(source, "bet_requests.parquet"))
+    odds.repartition(4).write.parquet(os.path.join(work, "odds_lines.parquet"))
+    requests.repartition(3).write.parquet(os.path.join(work, "bet_requests.parquet"))
+    for job, want in ((odds_feed_upsert_job, current_odds(clean_odds(odds, None, None))),
+                      (price_ev_requests_job, rq.price_ev_requests(rq.validate_requests(requests)))):
+        for _ in range(2):
+            got = job(spark, work)
+            assert got.count() == want.count() > 0
+            assert got.exceptAll(want.select(*got.columns)).count() == 0
