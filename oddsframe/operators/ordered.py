@@ -155,11 +155,11 @@ def fill_gaps(df: DataFrame, keys: list[str], order, cols: list[str]) -> DataFra
     non-null value, else from the earliest later one; known values stay.
 
     A plain window: for keys of bounded size, such as the bets of one game."""
-    by_key = Window.partitionBy(*keys).orderBy(*_as_cols(order))
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, 0)
-    later = by_key.rowsBetween(0, Window.unboundedFollowing)
+    upto = (Window.unboundedPreceding, 0)
+    forward = Window.partitionBy(*keys).orderBy(*_as_cols(order)).rowsBetween(*upto)
+    backward = Window.partitionBy(*keys).orderBy(*[c.desc() for c in _as_cols(order)]).rowsBetween(*upto)
     return df.withColumns({
-        c: F.coalesce(F.last(c, ignorenulls=True).over(earlier), F.first(c, ignorenulls=True).over(later)) for c in cols})
+        c: F.coalesce(F.last(c, ignorenulls=True).over(forward), F.last(c, ignorenulls=True).over(backward)) for c in cols})
 
 
 # The local scans run in Python workers; ship this module's code with them.
