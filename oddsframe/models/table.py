@@ -14,15 +14,15 @@ MARKETS = {"home_win": "home_win", "spread": "home_spread_cover", "ou": "ou_over
 MARKET_BASELINES = {"home_win": "prob_ml_home", "spread": "prob_spread_home", "ou": "prob_ou_over"}
 
 
-def model_table(games: DataFrame, fill_missing: bool = True) -> DataFrame:
+def model_table(games: DataFrame, fill_missing: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per game: the 14 pre-game features (lines, prices, public
     shares and margins; in-game statistics and scores are excluded so the
     models cannot see the result) and the three labels.  Missing features
-    are 0 unless ``fill_missing`` is False."""
+    are 0 unless ``fill_missing`` is False.  Columns to ``keep`` come along."""
     cols = [F.col(f).cast("double") for f in FEATURES]
     if fill_missing:
         cols = [F.coalesce(F.nanvl(c, F.lit(None).cast("double")), F.lit(0.0)) for c in cols]
-    return games.select("game_id", *[c.alias(f) for c, f in zip(cols, FEATURES)],
+    return games.select("game_id", *keep, *[c.alias(f) for c, f in zip(cols, FEATURES)],
                         *[F.col(lbl).cast("int").alias(lbl) for lbl in dict.fromkeys(MARKETS.values())],
                         *[F.col(b) for b in MARKET_BASELINES.values() if b in games.columns])
 

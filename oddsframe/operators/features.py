@@ -160,3 +160,34 @@ def trailing_form(box_rows: DataFrame, n: int = 10) -> DataFrame:
         "game_id", "team_id", "game_date",
         F.count(F.lit(1)).over(w).cast("int").alias("games_used"),
         *[F.avg(F.col(src).cast("double")).over(w).alias(dst) for dst, src in FORM_STATS.items()])
+
+
+def trailing_pace(team_rows: DataFrame, matchups: DataFrame, n: int = 10) -> DataFrame:
+    """Add ``pace_last_10``: the mean pace of the team's previous ``n`` games,
+    home or away, across seasons.  Games without exactly one known pace take a
+    place but do not count."""
+    pace = matchups.groupBy("game_id").agg(
+        F.when(F.count("estimated_pace") == 1, F.max("estimated_pace")).alias("_pace"))
+    by_game = Window.partitionBy("team_abbr").orderBy("game_date", "game_id")
+    # A team listed on both sides of a game still played one game.
+    rows = team_rows.join(pace, "game_id", "left").withColumns({
+        "_nth": F.dense_rank().over(by_game),
+        "_pace": F.when(F.row_number().over(Window.partitionBy("team_abbr", "game_date", "game_id").orderBy("side")) == 1,
+                        F.col("_pace"))})
+    before = Window.partitionBy("team_abbr").orderBy("_nth").rangeBetween(-n, -1)
+    return rows.withColumn("pace_last_10", F.avg("_pace").over(before)).drop("_nth", "_pace")
+
+
+def pregame_features(rested: DataFrame, games: DataFrame, matchups: DataFrame, bets: DataFrame,
+                     shares: DataFrame) -> DataFrame:
+    """What is known of each side before the game: price, public share, mean line
+    movement of its bets, back-to-back flag and recent pace."""
+    prices = games.select("game_id", "prob_ml_home", "prob_ml_away")
+    moves = bets.groupBy("game_id", F.col("team").alias("team_abbr")).agg(
+        F.avg(F.col("close_odds") - F.col("open_odds")).alias("odds_movement"))
+    out = trailing_pace(rested, matchups).join(prices, "game_id", "left")
+    out = out.join(shares.withColumnRenamed("team", "team_abbr"), ["game_id", "team_abbr"], "left")
+    out = out.join(moves, ["game_id", "team_abbr"], "left")
+    price = F.when(F.col("side") == "home", F.col("prob_ml_home")).otherwise(F.col("prob_ml_away"))
+    return out.select("game_id", "side", "team_abbr", "game_date", price.alias("implied_prob"), "public_pct",
+                      "odds_movement", F.col("back_to_back").alias("back_to_back_flag"), "pace_last_10")

@@ -3,7 +3,7 @@ profit, Kelly stakes and fair lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsframe.functions.odds import implied_probability, net_payout
@@ -13,6 +13,11 @@ MIN_EV, PROB_LO, PROB_HI = 0.02, 0.40, 0.65
 KELLY_FRACTION = 0.25
 
 
+def is_value_bet(prob: Column, expected: Column, min_ev: float = MIN_EV, lo: float = PROB_LO, hi: float = PROB_HI) -> Column:
+    """Whether unit expected value and probability fall in the value band."""
+    return (expected >= min_ev) & prob.between(lo, hi)
+
+
 def value_bets(preds: DataFrame, min_ev: float = MIN_EV, lo: float = PROB_LO,
                hi: float = PROB_HI) -> DataFrame:
     """Unit-stake expected value, value-bet flag and settled profit of each
@@ -21,7 +26,7 @@ def value_bets(preds: DataFrame, min_ev: float = MIN_EV, lo: float = PROB_LO,
     p = F.col("model_prob")
     b = net_payout("moneyline")
     ev = p * b - (1.0 - p)
-    flag = F.when((F.col("expected_value") >= min_ev) & p.between(lo, hi), 1).otherwise(0)
+    flag = F.when(is_value_bet(p, F.col("expected_value"), min_ev, lo, hi), 1).otherwise(0)
     profit = (F.when(F.col("bet_flag") == 0, F.lit(0.0))
               .when(F.col("actual_outcome") == 1, b).otherwise(F.lit(-1.0)))
     return preds.withColumn("expected_value", ev).withColumn("bet_flag", flag).withColumn("profit", profit)
@@ -73,9 +78,14 @@ def fair_lines(preds: DataFrame) -> DataFrame:
     return preds.select("game_id", "team", "model_prob", fair.alias("fair_line"), edge.alias("house_edge"))
 
 
+def market_probability(odds) -> Column:
+    """The market's implied probability, 0.5 when its price is missing."""
+    return F.coalesce(implied_probability(odds), F.lit(0.5))
+
+
 def model_vs_market(preds: DataFrame) -> DataFrame:
     """Outcome, model probability and market-implied probability (0.5 when
     the market price is missing) of each prediction, with the edge."""
-    market = F.coalesce(implied_probability("moneyline"), F.lit(0.5))
+    market = market_probability("moneyline")
     return preds.select("game_id", "team", "actual_outcome", "model_prob",
                         market.alias("market_prob"), (F.col("model_prob") - market).alias("edge"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsframe.sources.odds import clean_odds, current_odds
 from oddsframe.sources.schemas import ODDS_LINES
+from oddsframe.streaming.versions import latest_version, version_path, versions
 
 CURRENT_COLUMNS = ["game_id", "side", "game_date", "season", "team", "opp_team", "pinnacle_ml",
                    "average_line_ml", "pinnacle_line_spread", "pinnacle_odds_spread",
@@ -33,34 +34,19 @@ def read_odds_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder)
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Batches whose version of the table is complete, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/current")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return []
-    done = [f.getPath() for f in files.listStatus(path)
-            if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
-    return sorted(int(p.getName().split("=")[1]) for p in done)
-
-
-def _version_path(target: str, batch_id: int) -> str:
-    return f"{target}/current/batch_id={batch_id:020d}"
-
-
 def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """Write the table as it is after this micro-batch."""
     spark = batch.sparkSession
     latest = current_odds(clean_odds(batch, None, None))
-    earlier = [v for v in _versions(spark, target) if v < batch_id]
+    earlier = [v for v in versions(spark, target) if v < batch_id]
     if earlier:
-        latest = current_odds(latest.unionByName(spark.read.parquet(_version_path(target, earlier[-1]))))
-    latest.write.mode("overwrite").parquet(_version_path(target, batch_id))
+        latest = current_odds(latest.unionByName(spark.read.parquet(version_path(target, earlier[-1]))))
+    latest.write.mode("overwrite").parquet(version_path(target, batch_id))
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The current row per (game_id, side) after the last committed batch."""
-    return spark.read.parquet(_version_path(target, _versions(spark, target)[-1])).select(*CURRENT_COLUMNS)
+    return latest_version(spark, target).select(*CURRENT_COLUMNS)
 
 
 def run_odds_upsert(spark: SparkSession, folder: str, target: str, checkpoint: str,

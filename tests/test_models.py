@@ -167,3 +167,15 @@ def test_some_missing_models_are_an_error(spark, monkeypatch, tmp_path):
     spark.range(1).selectExpr("'x' AS manifest").write.text(store.model_path(str(tmp_path), "spread", "boosted_trees") + "_manifest")
     with pytest.raises(FileNotFoundError, match="home_win"):
         model_jobs.ensure_models(spark, "unused")
+
+
+def test_walk_forward_ignores_later_seasons(spark):
+    from oddsframe.models.walk_forward import walk_forward
+
+    games = p.labelled_games(spark, os.path.join(data_root(), "sf0.01")).cache()
+    first = [r[0] for r in games.select("season").distinct().orderBy("season").limit(4).collect()]
+    short = walk_forward(games.filter(games.season.isin(first[:3]))).collect()
+    long = walk_forward(games.filter(games.season.isin(first))).collect()
+    assert {r["season"] for r in long} - {r["season"] for r in short} == {first[3]}
+    assert sorted(short) == sorted(r for r in long if r["season"] in first[:3])
+    assert all(r["train_games"] >= 20 and (r["roi"] is None) == (r["bets"] == 0) for r in long)

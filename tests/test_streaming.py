@@ -82,3 +82,21 @@ def test_streams_read_folders_of_part_files(spark):
             got = job(spark, work)
             assert got.count() == want.count() > 0
             assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_live_odds_restart_with_repeats_equals_batch(spark):
+    """Bets that arrive late, twice and over several runs count once."""
+    from oddsframe.streaming.live_odds import hourly_odds, run_live_odds
+
+    bets = spark.read.parquet(os.path.join(data_root(), "sf0.001", "wagers.parquet"))
+    work = tempfile.mkdtemp(prefix="live-")
+    folder, target, ckpt = (os.path.join(work, part) for part in ("feed", "table", "ckpt"))
+    late, early = bets.randomSplit([1.0, 1.0], seed=3)
+    early.write.parquet(os.path.join(folder, "p0"))
+    run_live_odds(spark, folder + "/*", target, ckpt, max_files=1)
+    late.unionByName(early.limit(100)).write.parquet(os.path.join(folder, "p1"))
+    for _ in range(2):
+        got = run_live_odds(spark, folder + "/*", target, ckpt, max_files=1)
+        want = hourly_odds(bets)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
