@@ -62,5 +62,8 @@ def clean_box_scores(raw: DataFrame, start: str | None = BOX_START, end: str | N
 
 def box_rows(raw: DataFrame) -> DataFrame:
     """All-dates box-score rows with exact repeats removed: the form the
-    game-pairing operators match against."""
-    return clean_box_scores(raw, None, None).dropDuplicates()
+    game-pairing operators match against.
+
+    The feed's rows of one game and team are copies, so those two columns tell
+    repeats apart and a plan reads only the others that it uses."""
+    return clean_box_scores(raw.dropDuplicates(["GAME_ID", "TEAM_ID"]), None, None)
