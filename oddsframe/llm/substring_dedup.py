@@ -44,6 +44,27 @@ def unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
     return np.concatenate(found)
 
 
+def pack_bits(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bits of each value, without gaps."""
+    return np.packbits(np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, 64)[:, :width], bitorder="little").tobytes()
+
+
+def unpack_bits(parts: Iterable[bytes], width: int) -> np.ndarray:
+    """The values of several :func:`pack_bits` results of 8 or more bits each, one after the other."""
+    found = [np.zeros(0, np.uint64)]
+    for part in parts:
+        count = len(part) * 8 // width
+        bits = np.zeros((count, 64), np.uint8)
+        bits[:, :width] = np.unpackbits(np.frombuffer(part, np.uint8), count=count * width, bitorder="little").reshape(-1, width)
+        found.append(np.packbits(bits, bitorder="little").view(np.uint64))
+    return np.concatenate(found)
+
+
+def _quotient_bits(blocks: int) -> int:
+    """Bits of a 64-bit hash that its block does not tell: those of hash // blocks."""
+    return ((2**64 - 1) // blocks).bit_length()
+
+
 def _first_owners(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each entry the smallest owner of an equal hash."""
     out = np.empty_like(owners)
@@ -71,6 +92,7 @@ def _ask(size: int, blocks: int):
     The others are answered here and travel by document, so a passage that
     everyone quotes does not pile up in one place.
     """
+    width = _quotient_bits(blocks)
 
     def rows(docs: list[int], words: list[np.ndarray]) -> Iterator[tuple]:
         windows = [window_hashes(w, size) for w in words]
@@ -83,8 +105,9 @@ def _ask(size: int, blocks: int):
         for group, match in _split(owners[known] % blocks, [owners[known], starts[known], first[known]]):
             yield group, None, *map(pack, match)
         asked = ~known
-        for block, (h, o, s) in _split((hashes[asked] >> np.uint64(32)) % np.uint64(blocks), [hashes[asked], owners[asked], starts[asked]]):
-            yield block, h.tobytes(), pack(o), pack(s), None
+        rest, block_of = np.divmod(hashes[asked], np.uint64(blocks))
+        for block, (h, o, s) in _split(block_of, [rest, owners[asked], starts[asked]]):
+            yield block, pack_bits(h, width), pack(o), pack(s), None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out() -> pa.RecordBatch:
@@ -112,10 +135,11 @@ def _ask(size: int, blocks: int):
 
 def _answer(blocks: int):
     """Look up every window of one reference block; pass on what is known already."""
+    width = _quotient_bits(blocks)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         asked, ready = rows[rows["hashes"].notna()], rows[rows["hashes"].isna()]
-        hashes = np.frombuffer(b"".join(asked["hashes"]), np.uint64)
+        hashes = unpack_bits(asked["hashes"], width)
         owners, starts = unpack(asked["docs"], np.int64), unpack(asked["starts"], np.int32)
         first = _first_owners(hashes, owners)
         earlier = first < owners

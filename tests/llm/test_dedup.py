@@ -6,13 +6,14 @@ import hashlib
 import random
 import string
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from oddsframe.llm.exact_dedup import exact_groups
 from oddsframe.llm.simhash import covering_masks, fingerprint, near_duplicates
-from oddsframe.llm.substring_dedup import duplicate_passages
+from oddsframe.llm.substring_dedup import duplicate_passages, pack_bits, unpack_bits
 
 BLANKS = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -154,3 +155,12 @@ def test_passages_of_odd_rows(spark):
     got = sorted(((r["doc_id"], r["n_removed"]) for r in duplicate_passages(rows).collect()), key=repr)
     assert got == [(-9, 0), (3, 0), (3, 0), (4, 20), (None, 0)]
     assert duplicate_passages(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("width", [8, 41, 60, 64])
+def test_packed_bits_come_back(width):
+    rng = random.Random(width)
+    values = np.array([0, 2**width - 1, *(rng.getrandbits(width) for _ in range(99))], np.uint64)
+    parts = [pack_bits(values[:5], width), pack_bits(values[5:], width)]
+    assert unpack_bits(parts, width).tolist() == values.tolist()
+    assert unpack_bits([], width).tolist() == []
