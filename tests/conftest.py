@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import random
 import tempfile
 
 import pytest
@@ -88,3 +89,16 @@ def duck(data_dir: str):
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
+
+
+def sample_games(spark, count: int = 400):
+    """Games made up for these tests, with labels that follow one feature."""
+    from oddsframe.models.table import FEATURES, MARKETS
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(count):
+        values = [rng.gauss(0, 1) for _ in FEATURES]
+        rows.append((f"{i:010d}", *values, *[int(values[0] + rng.gauss(0, 1) > 0) for _ in MARKETS]))
+    types = ", ".join(["game_id string", *[f"{f} double" for f in FEATURES], *[f"{m} int" for m in MARKETS.values()]])
+    return spark.createDataFrame(rows, types)

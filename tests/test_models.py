@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-import random
 import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from conftest import data_root, sample_games
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
 from oddsframe.models.scaling import scaled_columns, scaling_stats
@@ -121,23 +120,10 @@ def test_tree_scores_are_stable_and_bounded(table):
     assert abs(sum(v for v, _ in ranked) - 1.0) < 1e-9 and all(v >= 0 for v, _ in ranked)
 
 
-def _games(spark, count: int = 400):
-    """Games made up for these tests, with labels that follow one feature."""
-    from oddsframe.models.table import FEATURES, MARKETS
-
-    rng = random.Random(3)
-    rows = []
-    for i in range(count):
-        values = [rng.gauss(0, 1) for _ in FEATURES]
-        rows.append((f"{i:010d}", *values, *[int(values[0] + rng.gauss(0, 1) > 0) for _ in MARKETS]))
-    types = ", ".join(["game_id string", *[f"{f} double" for f in FEATURES], *[f"{m} int" for m in MARKETS.values()]])
-    return spark.createDataFrame(rows, types)
-
-
 def test_trees_do_not_depend_on_partitions(spark):
     from oddsframe.models.table import FEATURES, MARKETS
 
-    label, games = MARKETS["home_win"], _games(spark)
+    label, games = MARKETS["home_win"], sample_games(spark)
     scores = []
     for parts in (2, 7):
         table = fit.prepare_for_fit(games.repartition(parts))
@@ -150,7 +136,7 @@ def test_trees_do_not_depend_on_partitions(spark):
 def test_scaled_pipeline_scores_raw_rows(spark, tmp_path):
     from oddsframe.models.table import FEATURES, MARKETS
 
-    games = _games(spark)
+    games = sample_games(spark)
     model, stats, _ = fit.fit_logistic(games, FEATURES, MARKETS["home_win"])
     store.save_model(spark, fit.scaled_pipeline(model, stats), str(tmp_path), "home_win", "tuned_logistic", FEATURES)
     loaded, features = store.load_model(spark, str(tmp_path), "home_win", "tuned_logistic")
