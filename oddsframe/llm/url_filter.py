@@ -25,6 +25,11 @@ def url_rules(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, page))
 
 
+def listed_rule(rule: Column) -> Column:
+    """A list entry's rule as :func:`url_rules` writes it: hosts ignore case, paths do not."""
+    return F.concat(F.lower(F.regexp_extract(rule, "^[^/]*", 0)), F.regexp_replace(rule, "^[^/]*", ""))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """(rule, category, verdict, valid_from, valid_to) from dated list entries.
 
@@ -35,7 +40,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     dated = (
         entries.filter("rule is not null and dated_at is not null")
-        .groupBy(F.lower("rule").alias("rule"), F.coalesce("category", F.lit("")).alias("category"), "dated_at")
+        .groupBy(listed_rule(F.col("rule")).alias("rule"), F.coalesce("category", F.lit("")).alias("category"), "dated_at")
         .agg(F.max(F.struct("action", "verdict")).alias("last"))
     )
     history = Window.partitionBy("rule", "category").orderBy("dated_at")

@@ -96,6 +96,16 @@ def test_captures_are_judged_by_entries_of_their_time(spark):
     assert filter_captures(captures, entries.limit(0)).filter("blocked").count() == 0
 
 
+def test_pages_are_told_apart_by_the_case_of_their_path(spark):
+    entries = spark.createDataFrame(
+        [("OK.example/Ads/1", "ads", "block", "add", day(1)), ("ok.example/ads/2", "ads", "block", "add", day(1))],
+        "rule string, category string, verdict string, action string, dated_at timestamp")
+    cases = [("http://ok.EXAMPLE/Ads/1", True), ("http://ok.example/ads/1", False), ("http://ok.example/ads/2", True), ("http://ok.example/Ads/2", False)]
+    captures = spark.createDataFrame([(i, u, day(2)) for i, (u, _) in enumerate(cases)], "page_id long, url string, fetched_at timestamp")
+    got = {r["page_id"]: r["blocked"] for r in filter_captures(captures, entries).collect()}
+    assert got == {i: blocked for i, (_, blocked) in enumerate(cases)}
+
+
 def test_benchmark_items_against_every_pair(spark):
     rng = random.Random(3)
     words = ["w" + str(i) for i in range(300)]
