@@ -7,6 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows that one task of a fit holds in memory.
+TASK_ROWS = 50_000
+
 
 def bounded(df: DataFrame, rows: int, key: str) -> DataFrame:
     """All of ``df`` or, if it is longer, a sample of about ``rows`` rows by hash of the key."""
@@ -18,10 +21,11 @@ def bounded(df: DataFrame, rows: int, key: str) -> DataFrame:
 
 def fit_logistic(df: DataFrame, features: str, strength: float = 1e-3) -> LogisticRegressionModel | None:
     """Fit on an array column, a 0/1 ``label`` and a ``weight``; None without both labels."""
-    if df.select("label").distinct().count() < 2:
+    counts = [n for _, n in df.groupBy("label").count().collect()]
+    if len(counts) < 2:
         return None
     rows = df.select(array_to_vector(F.col(features)).alias("features"), F.col("label").cast("double"), F.col("weight").cast("double"))
-    return LogisticRegression(weightCol="weight", regParam=strength, maxIter=40).fit(rows.coalesce(4))
+    return LogisticRegression(weightCol="weight", regParam=strength, maxIter=40).fit(rows.coalesce(max(4, sum(counts) // TASK_ROWS)))
 
 
 def log_odds(model: LogisticRegressionModel | None, features: Column) -> Column:

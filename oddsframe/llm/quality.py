@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from oddsframe.llm.logistic import bounded, fit_logistic, log_odds, probability
+from oddsframe.llm.logistic import fit_logistic, log_odds, probability
 from oddsframe.llm.staging import Workspace
 from oddsframe.llm.texts import slices
 
@@ -75,14 +75,14 @@ def describe(docs: DataFrame, whole: bool = False) -> DataFrame:
     return source.mapInArrow(run, schema).select("carried.*", "content", "metadata")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.95,
-                  fit_rows: int = 20_000, whole: bool = False) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.95, whole: bool = False) -> DataFrame:
     """(doc_id, content_score, metadata_score, score) of every document, with
     ``whole`` also its row as a struct ``document``.  The scores are
     probabilities of label 1; ``score`` combines both views.
 
-    ``labels`` has doc_id and quality (0, 1 or null).  The classifiers are fitted
-    on at most about ``fit_rows`` labelled and as many unlabelled documents; all
+    ``labels`` has doc_id and quality (0, 1 or null).  The classifiers learn from
+    all labelled documents and from every other that one of them is sure of; so
+    the weight of given labels does not fade as the corpus grows.  All documents
     are scored.  Null and empty texts are described as such and scored too.
     Without labels of both kinds every score is 0.5.  Repeated documents are
     each scored, repeated labels count as one if they agree and are dropped if
@@ -90,11 +90,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: flo
     """
     work = Workspace(docs.sparkSession, "quality")
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("_high")).filter("label = _high").drop("_high")
-    chosen = bounded(known.join(docs.select("doc_id"), "doc_id", "left_semi"), fit_rows, "doc_id")
-    marked = work.save(
-        describe(docs.join(chosen.select("doc_id"), "doc_id", "left_semi")).join(chosen, "doc_id").withColumn("weight", F.lit(1.0)), "labelled")
-    pool = bounded(docs, fit_rows, "doc_id").join(known.select("doc_id"), "doc_id", "left_anti")
-    pool = work.save(describe(pool), "pool")
+    views = work.save(describe(docs).join(known, "doc_id", "left"), "views")
+    marked = views.filter("label is not null").withColumn("weight", F.lit(1.0))
+    pool = views.filter("label is null")
     aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(4)) == 0
     train, held = marked.filter(~aside), marked.filter(aside)
 
@@ -117,6 +115,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: flo
         odds = {view: calibrated(view, lessons[view]) for view in teacher}
     both = F.array(odds["content"], odds["metadata"])
     joint = fit_logistic(held.select(both.alias("odds"), "label", "weight"), "odds")
-    return describe(docs, whole).select(
+    return (describe(docs, whole) if whole else views).select(
         "doc_id", probability(odds["content"]).alias("content_score"), probability(odds["metadata"]).alias("metadata_score"),
         probability(log_odds(joint, both)).alias("score"), *["document"] * whole)

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from oddsframe.llm import quality
+from oddsframe.llm.logistic import fit_logistic
 from oddsframe.llm.mixing import count_words, mix_sources, source_targets
 from oddsframe.llm.quality import score_quality
 from oddsframe.llm.ranking import number_rows
@@ -134,6 +136,24 @@ def test_quality_on_documents_kept_aside(spark):
     assert score_quality(table.limit(0), labels).count() == 0
 
 
+def test_every_unlabelled_document_can_teach_quality(spark, monkeypatch):
+    # Made-up texts of two kinds that either view tells apart.
+    good = F.col("id") % 2 == 0
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.when(good, F.concat(F.lit("a plain line about "), "id")).otherwise(F.lit("BUY! BUY! BUY! BUY!")).alias("text"),
+        F.when(good, "s").otherwise("t").alias("source"), F.lit("en").alias("lang"), F.lit(20).alias("n_chars"))
+    labels = spark.range(400).select(F.col("id").alias("doc_id"), good.cast("int").alias("quality"))
+    fitted = []
+
+    def counted(rows, *options):
+        fitted.append(rows.count())
+        return fit_logistic(rows, *options)
+
+    monkeypatch.setattr(quality, "fit_logistic", counted)
+    score_quality(docs, labels)
+    assert max(fitted) > 39_600
+
+
 def test_toxicity_on_documents_kept_aside(spark):
     rng = random.Random(4)
     docs, truth = [(9000, None), (9001, ""), (9001, "")], {}
