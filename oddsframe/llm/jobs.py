@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from oddsframe.llm.decontamination import find_benchmark_items
 from oddsframe.llm.exact_dedup import exact_groups
+from oddsframe.llm.importance import resample_by_importance
+from oddsframe.llm.main_text import extract_main_text
 from oddsframe.llm.mixing import count_words, mix_sources, source_targets
+from oddsframe.llm.periodic_runs import periodic_runs, strongest_run
 from oddsframe.llm.quality import score_quality
 from oddsframe.llm.secret_scan import scan_secrets
 from oddsframe.llm.sharding import shard_manifest
@@ -90,3 +93,29 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place of every document."""
     return shard_manifest(_table(spark, data_dir, "documents"))
+
+
+def periodic_runs_report(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, with checksums of all its
+    runs and of the text without the repetitions."""
+    found = periodic_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    best = strongest_run(F.col("runs"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    found = resample_by_importance(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10, least_words=20, shortest=1, longest=1, seed=2024)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, data_dir, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
