@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsframe.functions.numeric import NUMBER_PATTERN
 from oddsframe.functions.odds import implied_probability, net_payout
 
 # The market features a scoring request must carry, in model order.
@@ -22,21 +21,25 @@ MARKET_OF_BET_TYPE = {"home_win": "home_win", "ml": "home_win", "spread": "sprea
 DEFAULT_STAKE = 100.0
 
 
-def _num(text: Column) -> Column:
-    t = F.trim(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+NUMBER_KINDS = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def _number(value: Column) -> Column:
+    """A JSON number as a double; NULL for text, even if it spells a number."""
+    return F.when(F.schema_of_variant(value).rlike(NUMBER_KINDS), F.try_variant_get(value, "$", "double"))
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``_body`` (the body as a string map, NULL unless it is one JSON
-    object) and ``_features`` (the feature object as a string map)."""
+    """Add ``_body`` (the fields of the body with their JSON types, NULL unless
+    it is one JSON object) and ``_features`` (those of its feature object)."""
     # A mark behind the body shows whether the parser got there: text after the
-    # object, or a second object, moves or hides it.
-    parts = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
-    whole = F.ltrim("body").startswith("{") & (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == "end")
-    body = F.when(whole, F.from_json(F.try_element_at(parts, F.lit(1)), "map<string,string>"))
-    return requests.withColumn("_body", body).withColumn(
-        "_features", F.from_json(F.try_element_at(F.col("_body"), F.lit("features")), "map<string,string>"))
+    # object, or a second object, moves or hides it.  No body holds its own hash.
+    mark = F.md5("body")
+    parts = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(parts, "$[1]", "string") == mark
+    fields = lambda value, path: F.try_variant_get(value, path, "map<string,variant>")
+    return requests.withColumn("_body", F.when(whole, fields(parts, "$[0]"))).withColumn(
+        "_features", fields(_field("features"), "$"))
 
 
 def _field(name: str) -> Column:
@@ -45,16 +48,16 @@ def _field(name: str) -> Column:
 
 def request_columns() -> dict:
     """Typed request fields: odds (whole numbers only), stake (100 when
-    absent), probability and bet type."""
-    odds = _num(_field("odds"))
-    stake_text = _field("stake")
+    absent or null), probability and bet type."""
+    odds, stake = _number(_field("odds")), _field("stake")
+    given = stake.isNotNull() & ~F.is_variant_null(stake)
     return {
         "odds": F.when(odds == F.floor(odds), odds.try_cast("long")),
-        "stake": F.when(stake_text.isNull(), F.lit(DEFAULT_STAKE)).otherwise(_num(stake_text)),
-        "probability": _num(_field("probability")),
-        "bet_type": _field("bet_type"),
+        "stake": F.when(given, _number(stake)).otherwise(F.lit(DEFAULT_STAKE)),
+        "probability": _number(_field("probability")),
+        "bet_type": F.try_variant_get(_field("bet_type"), "$", "string"),
         "_odds_num": odds,
-        "_stake_given": stake_text.isNotNull(),
+        "_stake_given": F.coalesce(given, F.lit(False)),
     }
 
 
@@ -85,7 +88,7 @@ def parse_request_features(validated: DataFrame) -> DataFrame:
     """Scoring requests with valid JSON, one numeric column per model
     feature (NULL when absent or not a number)."""
     rows = validated.filter((F.col("endpoint") == "predict_ev") & F.col("_body").isNotNull())
-    feats = {f: _num(F.try_element_at(F.col("_features"), F.lit(f))) for f in MODEL_FEATURES}
+    feats = {f: _number(F.try_element_at(F.col("_features"), F.lit(f))) for f in MODEL_FEATURES}
     return rows.select("request_id", "bet_type", "odds", "stake",
                        *[e.alias(f) for f, e in feats.items()])
 

@@ -9,10 +9,12 @@ iterations run one after another.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsframe.models import boosting
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
 from oddsframe.models.metrics import holdout_metrics
@@ -26,7 +28,7 @@ from oddsframe.sources.tables import write_table
 
 PARALLEL_FITS = 6
 # Raised when features or fits change, so that older models are not loaded.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 
 def _parallel(fn, items, workers: int = PARALLEL_FITS):
@@ -90,40 +92,37 @@ def _score_rows(scored: DataFrame, market: str) -> DataFrame:
                          F.col(MARKETS[market]).alias("label"))
 
 
-def _fit_family(train: DataFrame, market: str, family: str):
-    label = MARKETS[market]
+def _fit_markets(train: DataFrame, family: str) -> dict[str, object]:
+    """One model per market.  Boosted trees share their passes over the games;
+    the other families are fitted side by side."""
     if family == "boosted_trees":
-        return fit.boosted_trees(FEATURES, label).fit(train)
+        models = boosting.fit_boosted_trees(train, FEATURES, list(MARKETS.values()))
+        return {market: models[label] for market, label in MARKETS.items()}
     if family == "calibrated_logistic":
-        return fit.calibrated_transformer(fit.fit_calibrated_logistic(train, FEATURES, label), FEATURES)
-    if family == "random_forest":
-        return fit.random_forest(FEATURES, label).fit(train)
-    raise ValueError(family)
+        one = lambda label: fit.calibrated_transformer(fit.fit_calibrated_logistic(train, FEATURES, label), FEATURES)
+    elif family == "random_forest":
+        one = lambda label: fit.random_forest(FEATURES, label).fit(train)
+    else:
+        raise ValueError(family)
+    return dict(zip(MARKETS, _parallel(one, list(MARKETS.values()))))
 
 
 def _score(model, test: DataFrame, family: str) -> DataFrame:
-    if family in ("boosted_trees", "random_forest"):
-        return fit.tree_probability(model, test)
-    return model.transform(test)
+    return fit.tree_probability(model, test) if family == "random_forest" else model.transform(test)
 
 
-def fit_family_job(spark: SparkSession, data_dir: str, family: str, save: bool = False) -> DataFrame:
-    """Fit one model family per market on the training games (markets in
-    parallel) and score the test games; optionally save each model."""
-    _, train, test = _split(spark, data_dir)
-    mdir = model_dir(spark, data_dir)
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
-    def one(market):
-        model = _fit_family(train, market, family)
-        if save:
-            store.save_model(spark, model, mdir, market, family, FEATURES)
-        return _score_rows(_score(model, test, family), market)
 
-    parts = _parallel(one, list(MARKETS))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.drop("label")
+def fit_family_job(spark: SparkSession, data_dir: str, family: str, save: bool = False) -> DataFrame:
+    """Fit one model family per market on the training games and score the
+    test games; optionally publish the models."""
+    _, train, test = _split(spark, data_dir)
+    models = _fit_markets(train, family)
+    if save:
+        store.publish_models(spark, model_dir(spark, data_dir), {(m, family): model for m, model in models.items()}, FEATURES)
+    return _union([_score_rows(_score(model, test, family), market) for market, model in models.items()]).drop("label")
 
 
 def fit_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,53 +137,45 @@ def fit_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_family_job(spark, data_dir, "random_forest")
 
 
+def train_models(spark: SparkSession, data_dir: str, families=store.FAMILIES) -> DataFrame:
+    """Fit and publish model families for all three markets in one run and
+    return the scored test games.  The feature table is cached once and
+    shared by all fits; families are fitted side by side."""
+    _, train, test = _split(spark, data_dir)
+    fitted = dict(zip(families, _parallel(lambda family: _fit_markets(train, family), list(families))))
+    models = {(market, family): model for family, markets in fitted.items() for market, model in markets.items()}
+    store.publish_models(spark, model_dir(spark, data_dir), models, FEATURES)
+    return _union([_score_rows(_score(model, test, family), market).withColumn("model", F.lit(family))
+                   for (market, family), model in models.items()])
+
+
 def train_market_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save and evaluate both model families for all three markets and
-    write the metrics table.  The feature table is cached once and shared
-    by all six fits, which run concurrently."""
-    table, train, test = _split(spark, data_dir)
-    mdir = model_dir(spark, data_dir)
-    jobs = [(m, f) for m in MARKETS for f in store.FAMILIES]
-
-    def one(job):
-        market, family = job
-        model = _fit_family(train, market, family)
-        store.save_model(spark, model, mdir, market, family, FEATURES)
-        return _score_rows(_score(model, test, family), market).withColumn("model", F.lit(family))
-
-    parts = _parallel(one, jobs)
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    metrics = holdout_metrics(scored, ["market", "model"])
-    out = write_table(metrics, job_dir(spark, data_dir, "published", "model_metrics"))
-    table.unpersist()
-    return out
+    """Fit, publish and evaluate both model families for all three markets and
+    write the metrics table."""
+    metrics = holdout_metrics(train_models(spark, data_dir), ["market", "model"])
+    return write_table(metrics, job_dir(spark, data_dir, "published", "model_metrics"))
 
 
-def ensure_models(spark: SparkSession, data_dir: str) -> str:
-    """The folder of saved market models.  They are trained when none exist;
-    that only some exist is an error."""
+def ensure_models(spark: SparkSession, data_dir: str, families=("boosted_trees",)) -> str:
+    """The folder of the market models, after training those ``families`` that no
+    run has published yet.  A published model that is missing is an error when
+    it is loaded."""
     mdir = model_dir(spark, data_dir)
-    missing = store.missing_models(spark, mdir, MARKETS)
-    if len(missing) == len(MARKETS) * len(store.FAMILIES):
-        train_market_models_job(spark, data_dir)
-    elif missing:
-        raise FileNotFoundError(f"no saved models for {missing} in {mdir}")
+    known = store.current_models(spark, mdir)
+    missing = [family for family in families if family not in known]
+    if missing:
+        train_models(spark, data_dir, missing)
     return mdir
 
 
 def evaluate_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved models (failing if one is missing), rebuild the test
+    """Reload the published models (failing if one is missing), rebuild the test
     games from the split seed and write the comparison table."""
-    mdir = ensure_models(spark, data_dir)
+    mdir = ensure_models(spark, data_dir, store.FAMILIES)
     test = split_train_test(model_rows(spark, data_dir)).filter(F.col("split") == "test").cache()
-    scored = None
-    for market in MARKETS:
-        for family in store.FAMILIES:
-            model, features = store.load_model(spark, mdir, market, family)
-            rows = _score_rows(_score(model, test, family), market).withColumn("model", F.lit(family))
-            scored = rows if scored is None else scored.unionByName(rows)
+    scored = _union([
+        _score_rows(_score(store.load_model(spark, mdir, market, family)[0], test, family), market).withColumn("model", F.lit(family))
+        for market in MARKETS for family in store.FAMILIES])
     metrics = holdout_metrics(scored, ["market", "model"])
     return write_table(metrics, job_dir(spark, data_dir, "published", "model_comparison"))
 
@@ -195,24 +186,20 @@ def top_features_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     rows = []
     for market in MARKETS:
         model, features = store.load_model(spark, mdir, market, "boosted_trees")
-        importances = model.stages[-1].featureImportances.toArray().tolist()
-        ranked = sorted(zip(features, importances), key=lambda t: (-t[1], t[0]))[:k]
+        ranked = sorted(zip(features, model.importances), key=lambda t: (-t[1], t[0]))[:k]
         rows += [(market, i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "market string, rank int, feature string, importance double")
 
 
 def score_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every game of the model table with each market's saved
+    """Score every game of the model table with each market's current
     boosted-tree model."""
     mdir = ensure_models(spark, data_dir)
     table = model_rows(spark, data_dir).cache()
-    out = None
-    for market in MARKETS:
-        model, _ = store.load_model(spark, mdir, market, "boosted_trees")
-        rows = _score_rows(fit.tree_probability(model, table), market).drop("label").withColumn(
-            "model_version", F.lit(store.model_version(mdir, market)))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return _union([
+        _score_rows(store.load_model(spark, mdir, market, "boosted_trees")[0].transform(table), market).drop("label").withColumn(
+            "model_version", F.lit(store.model_version(spark, mdir, market)))
+        for market in MARKETS])
 
 
 TUNE_CS = (0.01, 0.1, 1.0, 3.0, 10.0)
@@ -242,7 +229,7 @@ def tune_logistic_job(spark: SparkSession, data_dir: str, cs=TUNE_CS, folds: int
     stats = scaling_stats(dealt, FEATURES)
     scaled = dealt.withColumns({f: (F.col(f) - m) / s for f, (m, s) in stats.items()})
     final = fit.scaled_pipeline(fit.fit_l2_logistic(scaled, FEATURES, "home_win", best), stats)
-    store.save_model(spark, final, model_dir(spark, data_dir), "home_win", "tuned_logistic", FEATURES)
+    store.publish_models(spark, model_dir(spark, data_dir), {("home_win", "tuned_logistic"): final}, FEATURES)
     dealt.unpersist()
     return spark.createDataFrame([(float(c), float(means[c]), c == best) for c in cs],
                                  "c double, mean_auc double, chosen boolean")

@@ -5,16 +5,18 @@ Ensembles are small here; what is checked does not depend on their size.
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 import pytest
 
 from conftest import sample_games
+from oddsframe.models import boosting
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
 from oddsframe.models.split import split_train_test
 from oddsframe.models.table import FEATURES, MARKETS
-from oddsframe.plans import model_jobs
+from oddsframe.plans import model_jobs, stream_jobs
 
 
 @pytest.fixture
@@ -24,7 +26,7 @@ def jobs(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(model_jobs, "model_table", lambda rows, fill_missing=True: games)
     monkeypatch.setattr(model_jobs.p, "labelled_games", lambda spark, data_dir: games)
     monkeypatch.setattr(model_jobs, "job_dir", lambda spark, data_dir, *parts: "/".join([str(tmp_path), *parts]))
-    monkeypatch.setattr(fit, "boosted_trees", partial(fit.boosted_trees, max_iter=3))
+    monkeypatch.setattr(boosting, "fit_boosted_trees", partial(boosting.fit_boosted_trees, trees=3))
     return games
 
 
@@ -51,6 +53,22 @@ def test_saved_models_give_the_results_of_their_training(spark, jobs):
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in scores)
 
 
+def test_boosted_trees_alone_serve_the_jobs_that_need_only_them(spark, jobs, monkeypatch):
+    model_jobs.fit_boosted_trees_job(spark, "games").collect()
+    folder = model_jobs.model_dir(spark, "games")
+    run = store.current_models(spark, folder)["boosted_trees"]["run"]
+    assert model_jobs.top_features_job(spark, "games").count() == len(MARKETS) * len(FEATURES)
+    assert {r.model_version for r in model_jobs.score_games_job(spark, "games").collect()} == {f"boosted_trees/{m}@{run}" for m in MARKETS}
+    body = {"odds": -110, "bet_type": "spread", "features": {f: 0.5 for f in FEATURES}}
+    request = spark.createDataFrame([(1, None, "predict_ev", json.dumps(body))], "request_id long, received_at timestamp, endpoint string, body string")
+    monkeypatch.setattr(stream_jobs, "read_feed", lambda *args: request)
+    monkeypatch.setattr(stream_jobs, "job_dir", model_jobs.job_dir)
+    assert [r.market for r in stream_jobs.score_requests_with_ev_job(spark, "games").collect()] == ["spread"]
+    # The comparison needs both families; only the one that was never trained is trained now.
+    assert model_jobs.evaluate_models_job(spark, "games").count() == 2 * len(MARKETS)
+    assert store.current_models(spark, folder)["boosted_trees"]["run"] == run
+
+
 def test_tuning_chooses_the_best_mean_and_saves_it(spark, jobs):
     tuned = model_jobs.tune_logistic_job(spark, "games", cs=(0.001, 1.0), folds=2).collect()
     assert [r.c for r in tuned if r.chosen] == [max(tuned, key=lambda r: (r.mean_auc, -r.c)).c]

@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, sample_games
+from oddsframe.models import boosting
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
+from oddsframe.models.boosting import BoostedTrees, fit_boosted_trees
+from oddsframe.models.metrics import holdout_metrics
 from oddsframe.models.scaling import scaled_columns, scaling_stats
 from oddsframe.models.split import split_train_test, stratified_folds
-from oddsframe.models.table import FEATURES, model_table
+from oddsframe.models.table import FEATURES, MARKET_BASELINES, MARKETS, model_table
 from oddsframe.plans import pipeline as p
 
 
@@ -85,15 +88,13 @@ def test_calibrated_probabilities_and_persistence(spark, table):
     probs = [r.probability_1 for r in stage.transform(table).select("probability_1").collect()]
     assert all(0.0 <= q <= 1.0 for q in probs)
     folder = tempfile.mkdtemp(prefix="models-")
-    store.save_model(spark, stage, folder, "home_win", "calibrated_logistic", FEATURES)
+    store.publish_models(spark, folder, {("home_win", "calibrated_logistic"): stage}, FEATURES)
     loaded, features = store.load_model(spark, folder, "home_win", "calibrated_logistic")
     again = [r.probability_1 for r in loaded.transform(table).select("probability_1").collect()]
     assert features == FEATURES and again == probs
-    with pytest.raises(FileNotFoundError):
-        store.load_model(spark, folder, "spread", "boosted_trees")
-    assert store.missing_models(spark, folder, ["home_win"], ["calibrated_logistic"]) == []
-    assert store.missing_models(spark, folder, ["home_win", "spread"], ["calibrated_logistic"]) == [
-        ("spread", "calibrated_logistic")]
+    for market, family in [("spread", "calibrated_logistic"), ("home_win", "boosted_trees")]:
+        with pytest.raises(FileNotFoundError, match=market):
+            store.load_model(spark, folder, market, family)
 
 
 def test_balanced_logistic_matches_exact_solution(table):
@@ -109,36 +110,67 @@ def test_balanced_logistic_matches_exact_solution(table):
     assert np.all(np.abs(got - want) <= np.maximum(1e-3 * np.abs(want), 1e-4))
 
 
-def test_tree_scores_are_stable_and_bounded(table):
-    # A small ensemble keeps this quick; the laws do not depend on its size.
-    model = fit.boosted_trees(FEATURES, "home_win", max_iter=5).fit(table)
-    first = fit.tree_probability(model, table).select("game_id", "probability_1").orderBy("game_id").collect()
-    again = fit.tree_probability(model, table).select("game_id", "probability_1").orderBy("game_id").collect()
-    assert first == again
-    assert all(0.0 <= r.probability_1 <= 1.0 for r in first)
-    ranked = sorted(zip(model.stages[-1].featureImportances.toArray(), FEATURES), key=lambda t: -t[0])
-    assert abs(sum(v for v, _ in ranked) - 1.0) < 1e-9 and all(v >= 0 for v, _ in ranked)
-
-
-def test_trees_do_not_depend_on_partitions(spark):
-    from oddsframe.models.table import FEATURES, MARKETS
-
-    label, games = MARKETS["home_win"], sample_games(spark)
-    scores = []
+def test_boosted_trees_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "STORE_EVERY", 3)
+    games, labels = sample_games(spark), list(MARKETS.values())
+    first, second = (fit_boosted_trees(games.repartition(n), FEATURES, labels, trees=7) for n in (1, 4))
+    assert first == second
+    for label, model in first.items():
+        assert BoostedTrees.from_json(model.to_json()) == model
+        assert sum(model.importances) == pytest.approx(1) and min(model.importances) >= 0
+        assert all(0 <= r.probability_1 <= 1 for r in model.transform(games).select("probability_1").collect())
+    other = fit_boosted_trees(games, FEATURES, labels[:1], trees=5, seed=7)[labels[0]]
+    assert other.split_features != first[labels[0]].split_features[:5]
+
+
+def test_a_tree_splits_where_the_loss_falls_most(spark):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 9, (200, 2)).astype(float)
+    y = (x[:, 0] + rng.normal(0, 2, 200) > 4).astype(int)
+    rows = spark.createDataFrame([(str(i), float(a), float(b), int(c)) for i, ((a, b), c) in enumerate(zip(x, y))], "game_id string, a double, b double, y int")
+    penalty, least = 3.0, 2.0
+    model = fit_boosted_trees(rows, ["a", "b"], ["y"], trees=1, depth=1, step=1.0, rows=1.0, columns=1.0, penalty=penalty, least=least)["y"]
+    start = 1 / (1 + math.exp(-model.bias))
+    first, second = start - y, start * (1 - start)
+
+    def value(rows):
+        return first[rows].sum() ** 2 / (rows.sum() * second + penalty)
+
+    tried = {(f, cut): value(x[:, f] <= cut) + value(x[:, f] > cut) for f in (0, 1) for cut in range(8)
+             if min((x[:, f] <= cut).sum(), (x[:, f] > cut).sum()) * second >= least}
+    feature, cut = max(tried, key=tried.get)
+    assert (model.split_features, model.thresholds) == ([[feature]], [[cut]])
+    want = [-first[side].sum() / (side.sum() * second + penalty) for side in (x[:, feature] <= cut, x[:, feature] > cut)]
+    assert model.leaves[0] == pytest.approx(want, rel=1e-4)
+
+
+def test_boosted_trees_keep_up_with_the_market(spark):
+    """With many test games, ranking is at most 0.05 behind the market's own prices."""
+    games = fit.prepare_for_fit(split_train_test(model_table(p.labelled_games(spark, os.path.join(data_root(), "sf0.1")))))
+    models = fit_boosted_trees(games.filter("split = 'train'"), FEATURES, list(MARKETS.values()), trees=75, step=0.1)
+    test = games.filter("split = 'test'")
+    assert test.count() >= 500
+    for market, label in MARKETS.items():
+        views = {"model": F.col("probability_1"), "price": F.coalesce(MARKET_BASELINES[market], F.lit(0.5))}
+        scored = models[label].transform(test).select(
+            F.col(label).alias("label"), F.inline(F.array(*[F.struct(F.lit(v).alias("view"), c.alias("probability")) for v, c in views.items()])))
+        area = {r["view"]: r["roc_auc"] for r in holdout_metrics(scored, ["view"]).collect()}
+        assert area["model"] >= area["price"] - 0.05, market
+
+
+def test_forests_do_not_depend_on_partitions_nor_split_small_nodes(spark):
+    games, scores = sample_games(spark), []
     for parts in (2, 7):
-        table = fit.prepare_for_fit(games.repartition(parts))
-        for model in (fit.boosted_trees(FEATURES, label, max_iter=4), fit.random_forest(FEATURES, label, num_trees=4)):
-            rows = fit.tree_probability(model.fit(table), games).select("game_id", "probability_1").collect()
-            scores.append(dict(map(tuple, rows)))
-    assert scores[0] == scores[2] and scores[1] == scores[3]
+        model = fit.random_forest(FEATURES, "home_win", num_trees=4).fit(fit.prepare_for_fit(games.repartition(parts)))
+        scores.append(dict(map(tuple, fit.tree_probability(model, games).select("game_id", "probability_1").collect())))
+    assert scores[0] == scores[1]
+    assert model.stages[-1].getMinInstancesPerNode() * 2 >= 5
 
 
 def test_scaled_pipeline_scores_raw_rows(spark, tmp_path):
-    from oddsframe.models.table import FEATURES, MARKETS
-
     games = sample_games(spark)
     model, stats, _ = fit.fit_logistic(games, FEATURES, MARKETS["home_win"])
-    store.save_model(spark, fit.scaled_pipeline(model, stats), str(tmp_path), "home_win", "tuned_logistic", FEATURES)
+    store.publish_models(spark, str(tmp_path), {("home_win", "tuned_logistic"): fit.scaled_pipeline(model, stats)}, FEATURES)
     loaded, features = store.load_model(spark, str(tmp_path), "home_win", "tuned_logistic")
     scaled = games.withColumns({f: (F.col(f) - m) / s for f, (m, s) in stats.items()})
     want = dict(map(tuple, fit.tree_probability(model, fit.assembler(FEATURES).transform(scaled)).select("game_id", "probability_1").collect()))
@@ -146,13 +178,18 @@ def test_scaled_pipeline_scores_raw_rows(spark, tmp_path):
     assert features == FEATURES and got == pytest.approx(want)
 
 
-def test_some_missing_models_are_an_error(spark, monkeypatch, tmp_path):
-    from oddsframe.plans import model_jobs
-
-    monkeypatch.setattr(model_jobs, "model_dir", lambda spark, data_dir: str(tmp_path))
-    spark.range(1).selectExpr("'x' AS manifest").write.text(store.model_path(str(tmp_path), "spread", "boosted_trees") + "_manifest")
-    with pytest.raises(FileNotFoundError, match="home_win"):
-        model_jobs.ensure_models(spark, "unused")
+def test_a_failed_run_leaves_the_old_models_in_use(spark, tmp_path):
+    games = sample_games(spark)
+    model = fit_boosted_trees(games, FEATURES, ["home_win"], trees=2)["home_win"]
+    run = store.publish_models(spark, str(tmp_path), {("home_win", "boosted_trees"): model}, FEATURES)
+    with pytest.raises(AttributeError):
+        store.publish_models(spark, str(tmp_path), {("home_win", "boosted_trees"): model, ("spread", "boosted_trees"): None}, FEATURES)
+    assert store.current_models(spark, str(tmp_path))["boosted_trees"]["run"] == run
+    assert store.load_model(spark, str(tmp_path), "home_win", "boosted_trees") == (model, FEATURES)
+    # A published model whose files are gone is an error, not a reason to train anew.
+    os.rename(tmp_path / run, tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="cannot be read"):
+        store.load_model(spark, str(tmp_path), "home_win", "boosted_trees")
 
 
 def test_walk_forward_ignores_later_seasons(spark):

@@ -25,6 +25,17 @@ BODIES = [
     (15, "ev", '{"odds": -110, "probability": 0.5}], [{"a": 1}'),
     (16, "ev", '"{}"'),
     (17, "ev", None),
+    (18, "ev", '\n\t{"odds": -110, "probability": 0.5}\r\n'),
+    (19, "ev", '{"odds": NaN, "probability": 0.5}'),
+    (20, "ev", '{"odds": "-110", "probability": 0.5}'),
+    (21, "ev", '{"odds": -110.0, "probability": "0.5"}'),
+    (22, "ev", '{"odds": 1.5e2, "probability": 1, "stake": "25"}'),
+    (23, "ev", '{"odds": 150, "probability": 0, "stake": null}'),
+    (24, "predict_ev", '{"odds": -110, "bet_type": "ou", "features": [1]}'),
+    (25, "predict_ev", '{"odds": -110, "bet_type": "ou", "features": {' + FEATURES.replace("1.0", '"1.0"', 1) + '}}'),
+    (26, "ev", ""),
+    (27, "ev", '{"odds": 150, "probability": 0.5},"end"],[{}'),
+    (28, "ev", '{"odds": true, "probability": 0.5}'),
 ]
 
 
@@ -32,7 +43,9 @@ def test_reasons(spark):
     df = spark.createDataFrame(BODIES, "request_id long, endpoint string, body string")
     got = {r.request_id: r.reason for r in rq.validate_requests(df).collect()}
     assert got == {1: "malformed_json", 2: "bad_odds", 3: "bad_odds", 4: "bad_stake", 5: "bad_probability",
-                   6: "bad_bet_type", 7: "missing_features", 8: None, 9: None, **{i: "malformed_json" for i in range(10, 18)}}
+                   6: "bad_bet_type", 7: "missing_features", 8: None, 9: None, **{i: "malformed_json" for i in range(10, 18)},
+                   18: None, 19: "malformed_json", 20: "bad_odds", 21: "bad_probability", 22: "bad_stake", 23: None,
+                   24: "missing_features", 25: None, 26: "malformed_json", 27: "malformed_json", 28: "bad_odds"}
 
 
 def test_features_and_pricing(spark):
@@ -42,5 +55,6 @@ def test_features_and_pricing(spark):
     assert feats[9].stake == 25.0 and feats[9].odds == -110 and feats[9].vig_ou == 1.0
     assert feats[7].pinnacle_ml_home is None and feats[7].vig_ml == 0.04
     priced = {r.request_id: r for r in rq.price_ev_requests(validated).collect()}
-    assert set(priced) == {8}
+    assert feats[25].pinnacle_ml_home is None and feats[25].vig_ou == 1.0 and feats[24].vig_ml is None
+    assert set(priced) == {8, 18, 23}
     assert priced[8].ev == 25.0 and priced[8].recommendation == "BET" and priced[8].stake == 100.0

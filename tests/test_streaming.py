@@ -47,6 +47,7 @@ def test_ev_stream_matches_batch(spark):
 
 def test_request_scoring_stream_matches_batch(spark):
     from oddsframe.models import fitting as fit
+    from oddsframe.models.boosting import fit_boosted_trees
     from oddsframe.models.table import FEATURES, MARKETS, model_table
     from oddsframe.operators import requests as rq
     from oddsframe.plans import pipeline as p
@@ -56,7 +57,8 @@ def test_request_scoring_stream_matches_batch(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     table = fit.prepare_for_fit(model_table(p.labelled_games(spark, data_dir)))
     # Small ensembles keep this test quick; it checks the streaming path.
-    models = {m: fit.boosted_trees(FEATURES, label, max_iter=3).fit(table) for m, label in MARKETS.items()}
+    fitted = fit_boosted_trees(table, FEATURES, list(MARKETS.values()), trees=3)
+    models = {m: fitted[label] for m, label in MARKETS.items()}
     work = tempfile.mkdtemp(prefix="score-")
     out = run_request_scoring(spark, data_dir, os.path.join(work, "t"), os.path.join(work, "c"), models,
                               file_glob="bet_requests.parquet")
