@@ -1,7 +1,6 @@
 """Quality classification by co-training of two views.
 
-One classifier sees only the text's content, the other only metadata and
-layout.  In each round either labels the documents it is sure of for the other
+One classifier sees only the text's content, the other only metadata.  In each round either labels the documents it is sure of for the other
 to learn from.  At the end both are calibrated on labels kept aside and
 combined to score every document.
 """
@@ -25,7 +24,9 @@ from oddsframe.llm.texts import slices
 
 UPPER, DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
 MARKS = "".join(set(string.punctuation) - set(".,'-")).encode()
-SOURCE_SLOTS, LANGUAGE_SLOTS = 32, 8
+SOURCE_SLOTS, LANGUAGE_SLOTS = 64, 8
+# Weight of all pseudo-labels of a round beside that of all given labels.
+PSEUDO_SHARE = 0.5
 
 
 def content_view(text: str) -> list[float]:
@@ -43,15 +44,14 @@ def content_view(text: str) -> list[float]:
     ]
 
 
-def metadata_view(source: str | None, language: str | None, chars: int | None, text: str) -> list[float]:
-    """Origin, language, stated length and line layout."""
+def metadata_view(source: str | None, language: str | None, chars: int | None) -> list[float]:
+    """Origin, language and stated length; nothing that is read from the text.
+    Sources beyond SOURCE_SLOTS share slots by hash."""
     slots = [0.0] * (SOURCE_SLOTS + LANGUAGE_SLOTS)
     slots[zlib.crc32((source or "").encode()) % SOURCE_SLOTS] = 1.0
     slots[SOURCE_SLOTS + zlib.crc32((language or "").encode()) % LANGUAGE_SLOTS] = 1.0
-    lines = text.count("\n") + 1
-    per_line = len(text) / lines
-    return [*slots, math.log1p(max(0, chars or 0)) / 10, math.log1p(per_line) / 10, math.log1p(lines) / 10,
-            float(per_line > 1000), math.log1p(per_line) ** 2 / 100]
+    size = math.log1p(max(0, chars or 0))
+    return [*slots, size / 10, size**2 / 100]
 
 
 def describe(docs: DataFrame, whole: bool = False) -> DataFrame:
@@ -68,7 +68,7 @@ def describe(docs: DataFrame, whole: bool = False) -> DataFrame:
             texts = [t or "" for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([content_view(t) for t in texts], kind),
-                 pa.array([metadata_view(*row) for row in zip(sources, languages, chars, texts)], kind)],
+                 pa.array([metadata_view(*row) for row in zip(sources, languages, chars)], kind)],
                 names=["carried", "content", "metadata"])
 
     schema = source.select("carried").schema.add("content", ArrayType(DoubleType())).add("metadata", ArrayType(DoubleType()))
@@ -81,8 +81,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: flo
     probabilities of label 1; ``score`` combines both views.
 
     ``labels`` has doc_id and quality (0, 1 or null).  The classifiers learn from
-    all labelled documents and from every other that one of them is sure of; so
-    the weight of given labels does not fade as the corpus grows.  All documents
+    all labelled documents and from every other that one of them is sure of.  All
+    those others weigh half as much as all given labels together, at most half as
+    much each, so given labels do not fade as the corpus grows.  All documents
     are scored.  Null and empty texts are described as such and scored too.
     Without labels of both kinds every score is 0.5.  Repeated documents are
     each scored, repeated labels count as one if they agree and are dropped if
@@ -103,15 +104,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: flo
         scale = fit_logistic(held.select(F.array(odds).alias("odds"), "label", "weight"), "odds")
         return log_odds(scale, F.array(odds))
 
+    given = train.count()
     teacher = {"content": "metadata", "metadata": "content"}
     odds = {view: calibrated(view, None) for view in teacher}
     for _ in range(rounds):
         lessons = {}
         for view, other in teacher.items():
             p = probability(odds[other])
-            # Pseudo-labels count half as much as given ones.
-            lessons[view] = pool.withColumn("_p", p).filter((F.col("_p") >= sure) | (F.col("_p") <= 1 - sure)).select(
-                view, (F.col("_p") > 0.5).cast("int").alias("label"), F.lit(0.5).alias("weight"))
+            confident = pool.withColumn("_p", p).filter((F.col("_p") >= sure) | (F.col("_p") <= 1 - sure))
+            weight = PSEUDO_SHARE * min(1.0, given / max(1, confident.count()))
+            lessons[view] = confident.select(view, (F.col("_p") > 0.5).cast("int").alias("label"), F.lit(weight).alias("weight"))
         odds = {view: calibrated(view, lessons[view]) for view in teacher}
     both = F.array(odds["content"], odds["metadata"])
     joint = fit_logistic(held.select(both.alias("odds"), "label", "weight"), "odds")

@@ -13,6 +13,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Encoded keys open with a DER sequence (0x30) or the OpenSSH mark.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_\r\n-]{40,}={0,2}")
+BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_\r\n-]{40}")
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/_\r\n-]+={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee])[0-9A-Fa-f]{80,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 OPENSSH_MARK = b"openssh-key-v1\0"
@@ -97,19 +99,46 @@ def _key_size(data: bytes) -> int:
     return _der_key_size(data) or _openssh_key_size(data)
 
 
-def _base64_key_end(found: str) -> int:
-    """Characters of the candidate that the key takes; 0 if it is none."""
-    digits = [i for i, c in enumerate(found) if c not in "\r\n="]
-    body = "".join(found[i] for i in digits).replace("-", "+").replace("_", "/")
+def _base64_key_end(text: str, start: int, end: int) -> int:
+    """Where the key ends that the base64 text between ``start`` and ``end`` opens with; 0 if it is none.
+
+    No more is decoded than the key's outer length asks for.
+    """
+    head = base64.b64decode(text[start : start + 8])
+    needed = end - start
+    if head[:1] == bytes([SEQUENCE]):
+        long = head[1] & 0x7F if head[1] >= 0x80 else 0
+        size = 2 + long + (int.from_bytes(head[2 : 2 + long], "big") if long else head[1])
+        needed = -(-size * 4 // 3)
+    if needed > end - start:
+        return 0
+    digits = list(islice((i for i in range(start, end) if text[i] not in "\r\n="), needed))
+    body = "".join(text[i] for i in digits).replace("-", "+").replace("_", "/")
     size = _key_size(base64.b64decode(body[: len(body) // 4 * 4] + (body[len(body) // 4 * 4 :] + "==")[:4] * (len(body) % 4 > 1)))
     if not size:
         return 0
     last = digits[-(-size * 4 // 3) - 1] + 1
-    while size % 3 and last < len(found) and found[last] == "=":
+    while size % 3 and last < end and text[last] == "=":
         last += 1
     return last
 
 
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of private keys in base64.  A word in the line above can look
+    like the beginning; then the following lines are tried as well."""
+    at = until = 0
+    while m := BASE64_KEY.search(text, at):
+        if m.start() >= until:
+            until = BASE64_RUN.match(text, m.start()).end()
+        try:
+            end = _base64_key_end(text, m.start(), until)
+        except (ValueError, binascii.Error):
+            end = 0
+        if end:
+            yield m.start(), end
+        at = end or m.start() + 1
+
+
 def _is_signed_token(found: str) -> bool:
     def part(text: str) -> object:
         return json.loads(base64.urlsafe_b64decode(text + "=" * (-len(text) % 4)))
@@ -129,13 +158,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    for m in BASE64_KEY.finditer(text):
-        try:
-            end = _base64_key_end(m[0])
-        except (ValueError, binascii.Error):
-            continue
-        if end:
-            spans.append((m.start(), 3, m.start() + end))
+    spans += [(start, 3, end) for start, end in _base64_keys(text)]
     for m in HEX_KEY.finditer(text):
         if size := _key_size(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             spans.append((m.start(), 3, m.start() + 2 * size))

@@ -8,7 +8,6 @@ model's posterior labels and scores every document.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -29,9 +28,9 @@ LEXICON = [
 ]
 PREFIXES = range(3, 8)
 LETTERS = re.compile(r"[^\W\d_]+")
-MINED, VOTERS = 200, 60
 EVIDENCE = 12.0
-TRUST = 0.9
+# How far given labels and, without any, the lexicon are believed; share of toxic texts to start from.
+TRUST, RARE = 0.9, 0.05
 
 
 def signs(text: str) -> set[str]:
@@ -52,8 +51,8 @@ def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["sign", "toxic", "clean"])
 
 
-def mine_signs(labelled: DataFrame) -> list[str]:
-    """Up to MINED signs that set toxic texts apart, from (text, label) rows.
+def mine_signs(labelled: DataFrame, most: int) -> list[str]:
+    """Up to ``most`` signs that set toxic texts apart, from (text, label) rows.
 
     A sign counts if toxic texts are at least three times as common among those
     that have it as among all, with evidence (a log-likelihood ratio) too strong
@@ -72,12 +71,12 @@ def mine_signs(labelled: DataFrame) -> list[str]:
     best = (
         counts.groupBy("sign").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter("toxic > 1").filter(share >= min(3 * base, (1 + base) / 2)).withColumn("evidence", evidence)
-        .filter(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), F.length("sign"), "sign").limit(8 * MINED).collect()
+        .filter(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), F.length("sign"), "sign").limit(8 * most).collect()
     )
     kept: dict[tuple, str] = {}
     for row in best:
         kept.setdefault((row["toxic"], row["clean"], row["sign"][:3]), row["sign"])
-    return list(kept.values())[:MINED]
+    return list(kept.values())[:most]
 
 
 def _present(text: str, places: dict[str, int]) -> list[int]:
@@ -127,14 +126,16 @@ def fit_label_model(votes: np.ndarray, given: np.ndarray, counts: np.ndarray, ro
     return posterior
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, fit_rows: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, fit_rows: int = 20_000,
+                   most_signs: int = 200) -> DataFrame:
     """(doc_id, score) of every document: the probability that it is toxic.
 
     ``labels`` has doc_id and toxic (0, 1 or null); ``usable`` is a condition on
     doc_id for those that may be learned from.  Signs and classifier are fitted
     on at most about ``fit_rows`` labelled documents, every whole text is scored.
-    A null or empty text has no signs and gets the score of such texts.  Without
-    labels the fixed lexicon alone votes.  Repeated documents are each scored;
+    The ``most_signs`` signs with the strongest evidence and the fixed lexicon
+    all vote.  A null or empty text has no signs and gets the score of such texts.
+    Without labels the lexicon alone votes, and each of its words is believed alike.  Repeated documents are each scored;
     a document with labels that disagree is not learned from.
     """
     spark = docs.sparkSession
@@ -143,7 +144,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     known = known.groupBy("doc_id").agg(F.min("toxic").alias("label"), F.max("toxic").alias("_high")).filter("label = _high").drop("_high")
     known = bounded(known, fit_rows, "doc_id")
     labelled = work.save(docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("label").cast("int")), "labelled")
-    listed = [*dict.fromkeys([*mine_signs(labelled), *LEXICON])]
+    listed = [*dict.fromkeys([*mine_signs(labelled, most_signs), *LEXICON])]
     places = {sign: i for i, sign in enumerate(listed)}
     width = len(listed)
 
@@ -155,14 +156,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     # Of every labelled text only its signs are left; equal ones are counted.
     rows = labelled.mapInArrow(mark, "found array<int>, label int").groupBy("found", "label").agg(
         F.count(F.lit(1)).alias("n")).orderBy("found", "label").collect()
-    weights, scale, start = np.zeros(width), 1.0, math.log(0.05 / 0.95)
+    scale, start = 1.0, float(_logit(RARE))
+    weights = np.array([_logit(TRUST) - start if sign in LEXICON else 0.0 for sign in listed])
     if rows:
         matrix = np.zeros((len(rows), width))
         for i, row in enumerate(rows):
             matrix[i, row["found"]] = 1
         given, counts = np.array([r["label"] for r in rows]), np.array([r["n"] for r in rows], float)
-        voters = [i for i in range(width) if i < VOTERS or i >= width - len(LEXICON)]
-        posterior = fit_label_model(matrix[:, voters], given, counts)
+        posterior = fit_label_model(matrix, given, counts)
         soft = [(r.tolist(), label, float(n * p)) for r, n, q in zip(matrix, counts, posterior) for label, p in ((1, q), (0, 1 - q))]
         model = fit_logistic(spark.createDataFrame(soft, "features array<double>, label int, weight double"), "features", 1e-4)
         if model is not None:

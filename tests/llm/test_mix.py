@@ -146,12 +146,16 @@ def test_every_unlabelled_document_can_teach_quality(spark, monkeypatch):
     fitted = []
 
     def counted(rows, *options):
-        fitted.append(rows.count())
+        weight = {r["given"]: (r["n"], r["total"]) for r in rows.groupBy((F.col("weight") == 1).alias("given")).agg(
+            F.count("*").alias("n"), F.sum("weight").alias("total")).collect()}
+        fitted.append(weight)
         return fit_logistic(rows, *options)
 
     monkeypatch.setattr(quality, "fit_logistic", counted)
     score_quality(docs, labels)
-    assert max(fitted) > 39_600
+    taught = [w for w in fitted if False in w]
+    assert max(w[False][0] for w in taught) == 39_600
+    assert all(w[False][1] <= 0.5001 * w[True][1] for w in taught)
 
 
 def test_toxicity_on_documents_kept_aside(spark):
@@ -171,5 +175,6 @@ def test_toxicity_on_documents_kept_aside(spark):
     assert area(held) > 0.98
     assert sum((s >= 0.3) != y for s, y in held) < 0.03 * len(held)
     alone = {r["doc_id"]: r["score"] for r in score_toxicity(table, labels.limit(0)).collect()}
-    assert len(alone) == 1202 and max(alone.values()) >= min(alone.values())
+    insulted = {i for i, text in docs if set((text or "").lower().replace(",", "").split()) & {"idiot", "scum", "moron"}}
+    assert len(alone) == 1202 and all((score >= 0.85) == (i in insulted) and (score <= 0.1) == (i not in insulted) for i, score in alone.items())
     assert score_toxicity(table.limit(0), labels).count() == 0

@@ -56,7 +56,10 @@ def test_keys_are_confirmed_by_nested_lengths():
         assert ("private_key", lines) in found(f"-----BEGIN KEY-----\n{lines}\n-----END KEY-----")
         assert ("private_key", key.hex()) in found(f"hex {key.hex()}.")
         assert not [k for k, _ in found(f"see {code[:-24]} there") if k == "private_key"]
+        for above in ("MAIL", "see MAP", "MIND\r\nMOOD"):
+            assert ("private_key", lines) in found(f"{above}\n{lines}\nMORE") if key != OPENSSH_KEY else True
     assert found("M" + "A" * 300) == []
+    assert found(("MIIE" + "A" * 60 + "\n") * 20_000) == []
 
 
 def test_tokens_are_confirmed_by_their_header():
