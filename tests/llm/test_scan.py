@@ -9,6 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from oddsframe.llm import decontamination
 from oddsframe.llm.decontamination import drop_benchmark_items, find_benchmark_items, normal_words, shingles
 from oddsframe.llm.secret_scan import KINDS, find_spans, scan_secrets
 from oddsframe.llm.url_filter import filter_captures
@@ -148,3 +149,21 @@ def test_benchmark_items_against_every_pair(spark):
     assert clean == {doc for doc, _ in docs} - {doc for doc, _ in pairs}
     assert find_benchmark_items(source, asked.limit(0)).count() == 0
     assert drop_benchmark_items(source.limit(0), asked).count() == 0
+
+
+def test_scores_do_not_depend_on_indexes_or_stretches(spark, monkeypatch):
+    rng = random.Random(11)
+    words = ["v" + str(i) for i in range(200)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(5, 20))), " ".join(rng.choices(words, k=4))) for i in range(40)]
+    text = rng.choices(words, k=6000)
+    for i in range(40):
+        text[i * 150 : i * 150] = f"{items[i][1]} {items[i][2]}".split()
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:700])), (3, None)], "doc_id long, text string")
+    asked = spark.createDataFrame(items, "item_id long, question string, answer string")
+    whole = sorted(map(tuple, find_benchmark_items(docs, asked).collect()))
+    assert {i for d, i, *_ in whole if d == 1} == set(range(40))
+    for name, value in (("INDEX_ITEMS", 10), ("BATCH_WORDS", 300), ("PIECE_BYTES", 50), ("CELLS", 100)):
+        monkeypatch.setattr(decontamination, name, value)
+        again = sorted(map(tuple, find_benchmark_items(docs, asked).collect()))
+        assert [row[:2] for row in again] == [row[:2] for row in whole]
+        assert all(abs(a[2] - b[2]) < 1e-9 and a[3:] == b[3:] for a, b in zip(again, whole))
