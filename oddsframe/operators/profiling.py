@@ -5,50 +5,78 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Intervals that each pass counts around every wanted rank.
+QUANTILE_BINS = 1000
+
+
+def _order_statistics(values: DataFrame, wanted: dict) -> dict:
+    """The value at each wanted rank: {group: {rank: value}}.
+
+    ``wanted`` has for each group its lowest and highest value and its ranks.  One
+    pass counts the values in even intervals between the two and keeps those that
+    hold a wanted rank; the next pass looks only at these.  An interval whose
+    lowest and highest value are equal is settled."""
+    spark, group_type = values.sparkSession, values.schema["_g"].dataType
+    # (group, lowest, highest, values below) -> ranks inside.
+    open_intervals = {(g, lo, hi, 0): ranks for g, (lo, hi, ranks) in wanted.items()}
+    found: dict = {g: {} for g in wanted}
+    schema = T.StructType([T.StructField("_i", T.IntegerType()), T.StructField("_k", group_type),
+                           T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
+    while True:
+        for (g, lo, hi, _), ranks in open_intervals.items():
+            if lo == hi:
+                found[g].update(dict.fromkeys(ranks, lo))
+        left = [(key, ranks) for key, ranks in open_intervals.items() if key[1] < key[2]]
+        if not left:
+            return found
+        table = spark.createDataFrame([(i, g, lo, hi) for i, ((g, lo, hi, _), _) in enumerate(left)], schema)
+        v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+        # Halved, so that the distance of two large values stays finite.
+        place = F.least(F.floor((v / 2 - lo / 2) / (hi / 2 - lo / 2) * QUANTILE_BINS), F.lit(QUANTILE_BINS - 1))
+        inside = values.join(F.broadcast(table), F.col("_g").eqNullSafe(F.col("_k")) & v.between(lo, hi))
+        bins: dict[int, list] = {}
+        for row in inside.groupBy("_i", place.alias("_b")).agg(F.count(F.lit(1)), F.min("_v"), F.max("_v")).collect():
+            bins.setdefault(row[0], []).append(row[1:])
+        open_intervals = {}
+        for i, ((g, _, _, below), ranks) in enumerate(left):
+            for _, count, low, high in sorted(bins[i]):
+                here = [r for r in ranks if below <= r < below + count]
+                if here:
+                    open_intervals[g, low, high, below] = here
+                below += count
+
+
 def exact_quantiles(values: DataFrame, group: str, value: str,
                     probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles of ``value`` per ``group``, interpolated linearly
-    between order statistics (rank ``q*(n-1)``), without holding any
-    group's values in one task.
-
-    Rows are counted per (group, value) with partial aggregation, the
-    distinct values get cumulative counts from a two-level ordered scan,
-    and the two order statistics around each target rank are picked by a
-    range test on those counts.  Returns ``group``, ``n`` and one column
-    ``q<i>`` per probability."""
-    from oddsframe.operators.ordered import running_totals
+    between order statistics (rank ``q*(n-1)``), without sorting.
 
-    v = values.select(F.col(group), F.col(value).cast("double").alias("_v")).filter(
+    A few aggregate passes narrow down where each rank lies, so pass values
+    that are cheap to read again.  Groups are few (columns, outcomes): each
+    costs some thousand counts on the driver.  Returns ``group``, ``n`` and one
+    column ``q<i>`` per probability."""
+    v = values.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = v.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(counts, [group], ["_v"], {"_cum": "_c"})
-    sizes = counts.groupBy(group).agg(F.sum("_c").alias("n"))
-    targets = []
-    for i, q in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(q))
-        targets.append(F.struct(F.lit(i).alias("i"), F.floor(pos).cast("long").alias("k"),
-                                (pos - F.floor(pos)).alias("frac")))
-    wanted = sizes.select(group, "n", F.explode(F.array(*targets)).alias("t")).select(
-        group, "n", "t.i", "t.k", "t.frac")
-    # Order statistics k and k+1 of every target (0-based ranks).
-    ranks = wanted.select(group, "i", "k", "frac", F.col("k").alias("r"), F.lit(0).alias("side")).unionByName(
-        wanted.select(group, "i", "k", "frac",
-                      F.least(F.col("k") + 1, F.col("n") - 1).alias("r"), F.lit(1).alias("side")))
-    lookup = cum.select(group, "_v", (F.col("_cum") - F.col("_c")).alias("_lo"), F.col("_cum").alias("_hi"))
-    hit = ranks.join(lookup, on=[ranks[group].eqNullSafe(lookup[group]),
-                                 (F.col("r") >= F.col("_lo")) & (F.col("r") < F.col("_hi"))], how="inner")
-    hit = hit.select(ranks[group].alias(group), "i", "frac", "side", "_v")
-    picked = hit.groupBy(group, "i", "frac").agg(
-        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_b"))
-    interp = picked.select(group, "i", (F.col("_a") + F.col("frac") * (F.col("_b") - F.col("_a"))).alias("_q"))
-    wide = interp.groupBy(group).agg(*[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(f"q{i}")
-                                       for i in range(len(probs))])
-    return sizes.join(wide, group, "left")
+    sizes, wanted = {}, {}
+    for g, n, lo, hi in v.groupBy("_g").agg(F.count(F.lit(1)), F.min("_v"), F.max("_v")).collect():
+        ranks = {min(math.floor((n - 1) * q) + step, n - 1) for q in probs for step in (0, 1)}
+        sizes[g], wanted[g] = n, (lo, hi, sorted(ranks))
+    found, rows = _order_statistics(v, wanted), []
+    for g, n in sizes.items():
+        row = [g, n]
+        for q in probs:
+            k = math.floor((n - 1) * q)
+            low, high = found[g][k], found[g][min(k + 1, n - 1)]
+            row.append(low if low == high else low + ((n - 1) * q - k) * (high - low))
+        rows.append(tuple(row))
+    fields = [T.StructField(group, values.schema[group].dataType), T.StructField("n", T.LongType())]
+    return values.sparkSession.createDataFrame(
+        rows, T.StructType(fields + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))]))
 
 
 def exact_median(df: DataFrame, col: str):
@@ -171,44 +199,52 @@ def equal_width_histogram(values: DataFrame, bins: dict[str, int]) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+# Terms of the series that stands for the values of a cell; with cells as wide as
+# the bandwidth, what is left out is below rounding.
+DENSITY_TERMS = 22
+
+
 def density_curve(values: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid from its min to its
     max, with Scott's bandwidth ``s * n**(-1/5)``; NULL when the bandwidth
     is 0 or undefined.
 
-    Values are first reduced to (distinct value, count), then each distinct
-    value adds its weighted kernel to every grid point; partial sums per
-    grid point are combined before the shuffle."""
+    One pass sums the powers of each value's distance from the middle of its
+    cell.  Seen from any point, the kernels of a cell's values add up to a series in
+    these sums (Hermite polynomials), so values never meet the grid.  Cells are
+    as wide as the bandwidth: their number grows far more slowly than the values'."""
     spark = values.sparkSession
-    x = F.col(col).cast("double")
-    v = values.select(x.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = v.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
-                  F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
+    schema = "point int, x double, density double"
+    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    n, s, lo, hi = v.agg(F.count(F.lit(1)), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
     if n == 0:
-        return spark.createDataFrame([], "point int, x double, density double")
-    step = (hi - lo) / (points - 1)
+        return spark.createDataFrame([], schema)
+    grid = [lo + i * (hi - lo) / (points - 1) for i in range(points)]
     h = s * n ** (-0.2) if s is not None and not math.isnan(s) else None
-    grid = spark.range(points).select(F.col("id").cast("int").alias("point"),
-                                      (F.lit(lo) + F.col("id") * F.lit(step)).alias("x"))
     if not h:
-        return grid.withColumn("density", F.lit(None).cast("double"))
-    weights = v.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    contrib = weights.select(F.col("v"), F.col("w"),
-                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    gx = F.lit(lo) + F.col("point") * F.lit(step)
-    dens = contrib.groupBy("point").agg(
-        (F.sum(F.col("w") * F.exp(-((gx - F.col("v")) ** 2) / F.lit(2.0 * h * h))) * F.lit(norm)).alias("density"))
-    return grid.join(dens, "point", "left").select(F.col("point").cast("int"), "x", "density")
+        return spark.createDataFrame([(i, x, None) for i, x in enumerate(grid)], schema)
+    cell = F.floor((F.col("v") - lo) / h)
+    away = (F.col("v") - lo) / h - cell - 0.5
+    sums = v.select(cell.alias("cell"), away.alias("u")).groupBy("cell").agg(
+        *[F.sum(F.pow("u", F.lit(k)) / float(math.factorial(k))) for k in range(DENSITY_TERMS)]).collect()
+    cells = np.array([row["cell"] for row in sums], float)
+    moments = np.array([row[1:] for row in sums], float).T
+    density = []
+    for x in grid:
+        t = (x - lo) / h - cells - 0.5
+        before, now, total = np.zeros_like(t), np.ones_like(t), np.zeros_like(t)
+        for k, moment in enumerate(moments):
+            total += now * moment
+            before, now = now, t * now - k * before
+        density.append(float((np.exp(-t * t / 2) * total).sum() / (n * h * math.sqrt(2 * math.pi))))
+    return spark.createDataFrame(list(zip(range(points), grid, density)), schema)
 
 
 def box_stats(values: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles (interpolated), whiskers at 1.5 IQR and outlier counts of
     ``value`` per ``by``.
 
-    The quartiles come from ``exact_quantiles`` (no group is gathered in
-    one task); the fences, one row per group, go back to the values by a
+    The quartiles come from ``exact_quantiles`` (no sort); the fences, one row per group, go back to the values by a
     size-checked broadcast join."""
     from oddsframe.operators.joins import lookup_join
 

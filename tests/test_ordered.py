@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from oddsframe.operators.backtest import strategy_stats
+from oddsframe.operators.backtest import equity_curve, max_drawdown, strategy_stats
 from oddsframe.operators.ordered import fill_gaps, running_totals
 
 
@@ -65,13 +66,26 @@ def test_fill_gaps_example(spark):
 
 
 def _bets(spark, profits):
-    import datetime as dt
     rows = [(dt.date(2020, 1, 1 + i), f"{i:010d}", "ml", "home", p, 100.0,
              "win" if p > 0 else "loss") for i, p in enumerate(profits)]
     return spark.createDataFrame(rows, "game_date date, game_id string, bet_type string, side string, "
                                        "profit double, bet_amount double, result string")
 
 
+def test_drawdown_equals_that_of_the_equity_curve(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice("ab"), dt.date(2020, 1, rng.randint(1, 9)), f"{rng.randint(0, 20):010d}", bet, side, rng.choice([-100.0, 90.0, 150.0, 0.0, None]))
+            for bet in ("ml", "ou") for side in ("home", "away") for _ in range(60)]
+    bets = spark.createDataFrame(list(dict.fromkeys(rows)), "k string, game_date date, game_id string, bet_type string, side string, profit double")
+    bets = bets.dropDuplicates(["k", "game_date", "game_id", "bet_type", "side"]).cache()
+    for keys in (["k"], []):
+        want = equity_curve(bets, keys).groupBy(*keys).agg({"drawdown": "min"}).collect()
+        got = max_drawdown(bets, keys)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "MapIn" not in plan
+
+
 def test_opening_loss_is_no_drawdown(spark):
     row = strategy_stats(_bets(spark, [-100.0, -100.0, 150.0]), []).first()
     assert row.max_drawdown == -100.0
