@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsframe.functions.odds import expected_value
 from oddsframe.models import fitting as fit
+from oddsframe.models.logistic import Fit, fit_logistics
 from oddsframe.models.metrics import holdout_metrics
 from oddsframe.models.table import FEATURES, MARKET_BASELINES, MARKETS, model_table
 from oddsframe.operators.ledger import settle_bets
@@ -45,11 +46,11 @@ def fit_seasons(table: DataFrame) -> DataFrame:
     def one(item):
         season, markets = item
         train, rows = fit.prepare_for_fit(table.filter(F.col("season") < season)), []
-        for market, games in markets:
-            model, stats, _ = fit.fit_logistic(train, FEATURES, MARKETS[market])
-            weights = [float(w) / stats[f][1] for f, w in zip(FEATURES, model.coefficients)]
-            shift = sum(w * stats[f][0] for f, w in zip(FEATURES, weights))
-            rows.append((season, market, games, float(model.intercept) - shift, weights))
+        models = fit_logistics(train, FEATURES, [Fit(MARKETS[market]) for market, _ in markets])
+        for (market, games), model in zip(markets, models):
+            weights = [w / model.stats[f][1] for f, w in zip(FEATURES, model.coefficients)]
+            shift = sum(w * model.stats[f][0] for f, w in zip(FEATURES, weights))
+            rows.append((season, market, games, model.intercept - shift, weights))
         train.unpersist()
         return rows
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from oddsframe.models import boosting
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
+from oddsframe.models.logistic import Fit, fit_logistics
 from oddsframe.models.metrics import holdout_metrics
 from oddsframe.models.scaling import scaled_columns, scaling_stats
 from oddsframe.models.split import split_train_test, stratified_folds
@@ -69,15 +70,13 @@ def _coefficients(spark: SparkSession, rows) -> DataFrame:
 def fit_logistic_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Standardised L2 logistic regression for the home win (complete cases)."""
     table = fit.prepare_for_fit(model_table(p.labelled_games(spark, data_dir), fill_missing=False))
-    _, _, rows = fit.fit_logistic(table, FEATURES, "home_win", c)
-    return _coefficients(spark, rows)
+    return _coefficients(spark, fit.fit_logistic(table, FEATURES, "home_win", c).rows())
 
 
 def fit_balanced_logistic_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Unscaled, class-balanced L2 logistic regression for the home win."""
     table = fit.prepare_for_fit(model_rows(spark, data_dir))
-    _, rows = fit.fit_balanced_logistic(table, FEATURES, "home_win", c)
-    return _coefficients(spark, rows)
+    return _coefficients(spark, fit.fit_balanced_logistic(table, FEATURES, "home_win", c).rows())
 
 
 def _split(spark: SparkSession, data_dir: str):
@@ -99,7 +98,7 @@ def _fit_markets(train: DataFrame, family: str) -> dict[str, object]:
         models = boosting.fit_boosted_trees(train, FEATURES, list(MARKETS.values()))
         return {market: models[label] for market, label in MARKETS.items()}
     if family == "calibrated_logistic":
-        one = lambda label: fit.calibrated_transformer(fit.fit_calibrated_logistic(train, FEATURES, label), FEATURES)
+        one = lambda label: fit.calibrated_transformer(fit.fit_calibrated_logistic(train, FEATURES, label))
     elif family == "random_forest":
         one = lambda label: fit.random_forest(FEATURES, label).fit(train)
     else:
@@ -207,28 +206,21 @@ TUNE_CS = (0.01, 0.1, 1.0, 3.0, 10.0)
 
 def tune_logistic_job(spark: SparkSession, data_dir: str, cs=TUNE_CS, folds: int = 5) -> DataFrame:
     """Pick C by mean AUC over stratified folds (scaling fitted inside each
-    training part), refit the chosen model on all games and save it."""
+    training part), refit the chosen model on all games and save it.
+
+    All candidates and folds are fitted in the same passes over the games and
+    scored in one."""
     table = complete_cases(model_table(p.labelled_games(spark, data_dir), fill_missing=False))
     dealt = fit.prepare_for_fit(stratified_folds(table, "home_win", k=folds))
-    grid = [(c, k) for c in cs for k in range(folds)]
-
-    def one(point):
-        c, k = point
-        part, held = dealt.filter(F.col("fold") != k), dealt.filter(F.col("fold") == k)
-        stats = scaling_stats(part, FEATURES)
-        scale = {f: (F.col(f) - m) / s for f, (m, s) in stats.items()}
-        model = fit.fit_l2_logistic(part.withColumns(scale), FEATURES, "home_win", c)
-        scored = model.transform(fit.assembler(FEATURES).transform(held.withColumns(scale)))
-        auc = ev.roc_auc(scored.select(F.col("home_win").alias("label"),
-                                       fit.positive_probability().alias("probability"))).first()[0]
-        return c, auc
-
-    results = _parallel(one, grid)
-    means = {c: sum(a for cc, a in results if cc == c and a is not None) / folds for c in cs}
-    best = max(cs, key=lambda c: (means[c], -c))
-    stats = scaling_stats(dealt, FEATURES)
-    scaled = dealt.withColumns({f: (F.col(f) - m) / s for f, (m, s) in stats.items()})
-    final = fit.scaled_pipeline(fit.fit_l2_logistic(scaled, FEATURES, "home_win", best), stats)
+    grid = [(float(c), k) for c in cs for k in range(folds)]
+    models = fit_logistics(dealt, FEATURES, [Fit("home_win", 1 / c, tuple(i for i in range(folds) if i != k)) for c, k in grid], fold="fold")
+    held = F.create_map(*[x for k in range(folds) for x in (F.lit(k), F.array(*[
+        F.struct(F.lit(c).alias("c"), F.expr(model.sql()).alias("odds")) for (c, of), model in zip(grid, models) if of == k]))])
+    scored = dealt.select("fold", F.col("home_win").alias("label"), F.inline(held[F.col("fold")]))
+    metrics = holdout_metrics(scored.withColumn("probability", 1 / (1 + F.exp(-F.col("odds")))), ["c", "fold"])
+    means = {c: total / folds for c, total in metrics.groupBy("c").agg(F.coalesce(F.sum("roc_auc"), F.lit(0.0))).collect()}
+    best = max(means, key=lambda c: (means[c], -c))
+    final = fit.calibrated_transformer([fit.CalibratedFold(fit.fit_logistic(dealt, FEATURES, "home_win", best))])
     store.publish_models(spark, model_dir(spark, data_dir), {("home_win", "tuned_logistic"): final}, FEATURES)
     dealt.unpersist()
     return spark.createDataFrame([(float(c), float(means[c]), c == best) for c in cs],

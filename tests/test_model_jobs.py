@@ -12,7 +12,6 @@ import pytest
 
 from conftest import sample_games
 from oddsframe.models import boosting
-from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
 from oddsframe.models.split import split_train_test
 from oddsframe.models.table import FEATURES, MARKETS
@@ -74,7 +73,7 @@ def test_tuning_chooses_the_best_mean_and_saves_it(spark, jobs):
     assert [r.c for r in tuned if r.chosen] == [max(tuned, key=lambda r: (r.mean_auc, -r.c)).c]
     model, features = store.load_model(spark, model_jobs.model_dir(spark, "games"), "home_win", "tuned_logistic")
     assert features == FEATURES
-    assert fit.tree_probability(model, jobs).filter("probability_1 > 0.5").count() > 0
+    assert model.transform(jobs).filter("probability_1 > 0.5").count() > 0
 
     grown = model_jobs.tune_random_forest_job(spark, "games", grid=[(3, 2), (6, 3)], folds=2).collect()
     assert [(r.num_trees, r.max_depth) for r in grown] == [(3, 2), (6, 3)]

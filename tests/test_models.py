@@ -15,6 +15,7 @@ from oddsframe.models import boosting
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
 from oddsframe.models.boosting import BoostedTrees, fit_boosted_trees
+from oddsframe.models.logistic import Fit, fit_logistics
 from oddsframe.models.metrics import holdout_metrics
 from oddsframe.models.scaling import scaled_columns, scaling_stats
 from oddsframe.models.split import split_train_test, stratified_folds
@@ -72,19 +73,19 @@ def _newton(z, y, w, c=1.0):
 
 
 def test_logistic_matches_exact_solution(table):
-    _, stats, rows = fit.fit_logistic(table, FEATURES, "home_win")
+    model = fit.fit_logistic(table, FEATURES, "home_win")
     pdf = table.select(*FEATURES, "home_win").toPandas()
     x = pdf[FEATURES].to_numpy(float)
     sd = x.std(0)
     z = (x - x.mean(0)) / np.where(sd == 0, 1, sd)
     want = _newton(z, pdf["home_win"].to_numpy(float), np.ones(len(pdf)))
-    got = np.array([c for _, c in rows])
-    assert np.all(np.abs(got - want) <= np.maximum(1e-3 * np.abs(want), 1e-4))
+    got = np.array([c for _, c in model.rows()])
+    assert np.all(np.abs(got - want) <= np.maximum(1e-6 * np.abs(want), 1e-9))
 
 
 def test_calibrated_probabilities_and_persistence(spark, table):
     folds = fit.fit_calibrated_logistic(table, FEATURES, "home_win", folds=3)
-    stage = fit.calibrated_transformer(folds, FEATURES)
+    stage = fit.calibrated_transformer(folds)
     probs = [r.probability_1 for r in stage.transform(table).select("probability_1").collect()]
     assert all(0.0 <= q <= 1.0 for q in probs)
     folder = tempfile.mkdtemp(prefix="models-")
@@ -98,7 +99,7 @@ def test_calibrated_probabilities_and_persistence(spark, table):
 
 
 def test_balanced_logistic_matches_exact_solution(table):
-    _, rows = fit.fit_balanced_logistic(table, FEATURES, "home_win")
+    model = fit.fit_balanced_logistic(table, FEATURES, "home_win")
     pdf = table.select(*FEATURES, "home_win").toPandas()
     x = pdf[FEATURES].to_numpy(float)
     y = pdf["home_win"].to_numpy(float)
@@ -106,8 +107,8 @@ def test_balanced_logistic_matches_exact_solution(table):
     n0 = len(y) - n1
     w = np.where(y == 1, len(y) / (2 * n1), len(y) / (2 * n0))
     want = _newton(x, y, w)
-    got = np.array([c for _, c in rows])
-    assert np.all(np.abs(got - want) <= np.maximum(1e-3 * np.abs(want), 1e-4))
+    got = np.array([c for _, c in model.rows()])
+    assert np.all(np.abs(got - want) <= np.maximum(1e-6 * np.abs(want), 1e-9))
 
 
 def test_boosted_trees_do_not_depend_on_partitions(spark, monkeypatch):
@@ -167,15 +168,19 @@ def test_forests_do_not_depend_on_partitions_nor_split_small_nodes(spark):
     assert model.stages[-1].getMinInstancesPerNode() * 2 >= 5
 
 
-def test_scaled_pipeline_scores_raw_rows(spark, tmp_path):
-    games = sample_games(spark)
-    model, stats, _ = fit.fit_logistic(games, FEATURES, MARKETS["home_win"])
-    store.publish_models(spark, str(tmp_path), {("home_win", "tuned_logistic"): fit.scaled_pipeline(model, stats)}, FEATURES)
-    loaded, features = store.load_model(spark, str(tmp_path), "home_win", "tuned_logistic")
-    scaled = games.withColumns({f: (F.col(f) - m) / s for f, (m, s) in stats.items()})
-    want = dict(map(tuple, fit.tree_probability(model, fit.assembler(FEATURES).transform(scaled)).select("game_id", "probability_1").collect()))
-    got = dict(map(tuple, fit.tree_probability(loaded, games).select("game_id", "probability_1").collect()))
-    assert features == FEATURES and got == pytest.approx(want)
+def test_fits_that_share_passes_equal_fits_alone(spark):
+    games = fit.prepare_for_fit(stratified_folds(sample_games(spark), "home_win", k=3))
+    fits = [Fit(label, penalty, folds) for label in ("home_win", "ou_over_win") for penalty in (0.1, 10.0) for folds in ((0, 1), (2,), None)]
+    pdf = games.toPandas()
+    for one, model in zip(fits, fit_logistics(games, FEATURES, fits, fold="fold")):
+        rows = pdf[pdf["fold"].isin(one.folds or (0, 1, 2))]
+        x = rows[FEATURES].to_numpy(float)
+        want = _newton((x - x.mean(0)) / x.std(0), rows[one.target].to_numpy(float), np.ones(len(rows)), 1 / one.penalty)
+        assert [c for _, c in model.rows()] == pytest.approx(want, rel=1e-6, abs=1e-8)
+    saved = fit.calibrated_transformer([fit.CalibratedFold(model)]).transform(games).select("game_id", "probability_1").toPandas()
+    z = (pdf[FEATURES].to_numpy(float) - np.array([m for m, _ in model.stats.values()])) / np.array([s for _, s in model.stats.values()])
+    want = dict(zip(pdf["game_id"], 1 / (1 + np.exp(-(z @ model.coefficients + model.intercept)))))
+    assert dict(zip(saved["game_id"], saved["probability_1"])) == pytest.approx(want)
 
 
 def test_a_failed_run_leaves_the_old_models_in_use(spark, tmp_path):
