@@ -11,6 +11,7 @@ from oddsframe.operators import features, games as g, shots as shot_ops
 from oddsframe.operators.cleaning import find_game_id_column
 from oddsframe.functions.ids import normalize_game_id
 from oddsframe.plans import pipeline as p
+from oddsframe.plans import published
 from oddsframe.plans import sql_statements as R
 from oddsframe.session import job_dir
 from oddsframe.sources import box_scores as box_src
@@ -136,12 +137,10 @@ def game_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the master games table and its results projection, both
     partitioned by season and replacing earlier versions; returns the
     results table."""
-    master = p.labelled_games(spark, data_dir)
-    stored = write_table(master, job_dir(spark, data_dir, "published", "games"), partition_by=["season"])
-    results = stored.select(*RESULT_COLUMNS, "season")
-    published = write_table(results, job_dir(spark, data_dir, "published", "game_results"),
+    results = published.games(spark, data_dir, anew=True).select(*RESULT_COLUMNS, "season")
+    stored = write_table(results, job_dir(spark, data_dir, "published", "game_results"),
                             partition_by=["season"])
-    return published.select(*RESULT_COLUMNS)
+    return stored.select(*RESULT_COLUMNS)
 
 
 def games_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

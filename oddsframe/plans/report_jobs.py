@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsframe.operators import backtest as bt
 from oddsframe.operators import reports
-from oddsframe.operators.ledger import LEDGER_COLUMNS, settle_bets
+from oddsframe.operators.ledger import LEDGER_COLUMNS
 from oddsframe.plans import pipeline as p
+from oddsframe.plans import published
 from oddsframe.plans import sql_statements as R
 from oddsframe.session import job_dir
 from oddsframe.sources.tables import write_table
@@ -20,36 +21,29 @@ def house_edge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, losses and scoring per team and season."""
-    return reports.league_standings(p.labelled_games(spark, data_dir, with_vig=False))
-
-
-def ledger(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """The bet ledger of every game, built lazily from the feeds."""
-    return settle_bets(p.labelled_games(spark, data_dir, with_vig=False), keep=keep)
+    return reports.league_standings(published.games(spark, data_dir))
 
 
 def settle_bet_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle all bets and write the ledger partitioned by season."""
-    out = write_table(ledger(spark, data_dir), job_dir(spark, data_dir, "published", "bet_ledger"),
-                      partition_by=["season"])
-    return out.select(*LEDGER_COLUMNS)
+    """Settle all bets and publish the ledger partitioned by season."""
+    return published.ledger(spark, data_dir, anew=True).select(*LEDGER_COLUMNS)
 
 
 def team_profit_job(spark: SparkSession, data_dir: str, team: str | None = None,
                     season: str | None = None) -> DataFrame:
-    return reports.team_profit(ledger(spark, data_dir), team, season)
+    return reports.team_profit(published.ledger(spark, data_dir), team, season)
 
 
 def public_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.public_sentiment(p.labelled_games(spark, data_dir, with_vig=False))
+    return reports.public_sentiment(published.games(spark, data_dir))
 
 
 def best_ats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.best_ats(p.labelled_games(spark, data_dir, with_vig=False))
+    return reports.best_ats(published.games(spark, data_dir))
 
 
 def flat_stake_roi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.flat_stake_roi(ledger(spark, data_dir))
+    return reports.flat_stake_roi(published.ledger(spark, data_dir))
 
 
 SHARES = ["percent_bet_ml_home", "percent_bet_ml_away"]
@@ -57,20 +51,20 @@ SHARES = ["percent_bet_ml_home", "percent_bet_ml_away"]
 
 def backtest_strategies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both strategies per season; writes the strategy results table."""
-    stats = bt.backtest(ledger(spark, data_dir, keep=SHARES), by_season=True)
+    stats = bt.backtest(published.ledger(spark, data_dir, keep=SHARES), by_season=True)
     return write_table(stats, job_dir(spark, data_dir, "published", "strategy_results"))
 
 
 def backtest_favorites_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.backtest_one(ledger(spark, data_dir, keep=SHARES), bt.FAVORITES)
+    return bt.backtest_one(published.ledger(spark, data_dir, keep=SHARES), bt.FAVORITES)
 
 
 def backtest_fade_public_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.backtest_one(ledger(spark, data_dir, keep=SHARES), bt.FADE_PUBLIC)
+    return bt.backtest_one(published.ledger(spark, data_dir, keep=SHARES), bt.FADE_PUBLIC)
 
 
 def strategy_equity_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    curve = bt.equity_curve(ledger(spark, data_dir), ["bet_type"], ["game_date", "game_id", "side"])
+    curve = bt.equity_curve(published.ledger(spark, data_dir), ["bet_type"], ["game_date", "game_id", "side"])
     return curve.select("game_id", "bet_type", "side", "game_date", "profit", "equity", "peak",
                         "drawdown")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -59,6 +62,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return back.select(*df.columns)
 
 
+def replace_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON file beside ``path`` and rename it over the old one, so
+    readers see the old note or the new one."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    files = target.getFileSystem(conf)
+    target = files.makeQualified(target)
+    fresh = hadoop.Path(f"{target}.{uuid.uuid4().hex}")
+    stream = files.create(fresh)
+    stream.write(bytearray(json.dumps(note).encode()))
+    stream.close()
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(fresh, target, how)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The note last written to ``path``; None if there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return None
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])
+
+
 # Every text survives these settings: quotes are doubled, spaces and line breaks kept.
 CSV_OPTIONS = {
     "header": True, "quote": '"', "escape": '"', "quoteAll": True, "multiLine": True, "lineSep": "\n",
