@@ -20,6 +20,7 @@ from oddsframe.llm.texts import slices, window_hashes, word_hashes
 
 # Text per reference block; a block is indexed in the memory of one task.
 BLOCK_BYTES = 8 << 20
+TASK_BLOCKS = 4
 # Words whose windows are merged before they are sent to the blocks.
 BATCH_WORDS = 1 << 20
 
@@ -189,8 +190,10 @@ def duplicate_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     blocks = max(16, -(-total // BLOCK_BYTES))
     source = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
     asked = source.mapInArrow(_ask(size, blocks), "block long, hashes binary, docs binary, starts binary, origins binary")
-    answers = asked.groupBy("block").applyInPandas(_answer(blocks), "part long, docs binary, starts binary, origins binary")
-    found = answers.groupBy("part").applyInPandas(_by_document, "doc long, starts binary, origins binary")
+    # Tasks take as many blocks at any size of the input.
+    tasks = -(-blocks // TASK_BLOCKS)
+    answers = asked.repartition(tasks, "block").groupBy("block").applyInPandas(_answer(blocks), "part long, docs binary, starts binary, origins binary")
+    found = answers.repartition(tasks, "part").groupBy("part").applyInPandas(_by_document, "doc long, starts binary, origins binary")
     joined = source.join(found, source["_key"] == found["doc"], "left").select("_key", "_text", "starts", "origins")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
