@@ -91,14 +91,13 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
                        for i, m in enumerate(masks)])
     entries = prints.select("fingerprint", F.explode(tables).alias("e")).select("fingerprint", "e.t", "e.v")
     crowded = entries.groupBy("t", "v").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("t", "v")
-    inside = entries.join(crowded, ["t", "v"])
+    inside = entries.join(crowded, ["t", "v"]).groupBy("fingerprint").agg(F.collect_set("t").alias("tables"))
     near, far = radius // 2, radius - radius // 2
-    meets = None
-    for i, mask in enumerate(masks):
-        rings = [_ring(mask, k, k <= near) for k in range(1, far + 1)]
-        own = F.array(F.struct(F.col("fingerprint").alias("mid"), F.lit(True).alias("close")))
-        spots = F.concat(own, *rings) if rings else own
-        meets = F.when(F.col("t") == i, spots) if meets is None else meets.when(F.col("t") == i, spots)
+    own = F.array(F.struct(F.col("fingerprint").alias("mid"), F.lit(True).alias("close")))
+    rings = [F.when(F.array_contains("tables", i), F.concat(*[_ring(mask, k, k <= near) for k in range(1, far + 1)]))
+             for i, mask in enumerate(masks) if far]
+    # A midpoint that several tables lead to counts once.
+    meets = F.array_distinct(F.concat(own, F.flatten(F.array_compact(F.array(*rings))))) if rings else own
     spots = inside.select("fingerprint", F.explode(meets).alias("m")).select("fingerprint", "m.mid", "m.close")
     groups = (
         spots.groupBy("mid")
