@@ -67,9 +67,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; each is written to the
-    shared folder and read back by the next."""
+    shared folder, read back by the next and deleted once that is written."""
     work = Workspace(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for place, (_, stage) in enumerate(STAGES):
         docs = work.save(stage(spark, docs, sf_dir), f"stage-{place}")
+        if place:
+            work.drop(f"stage-{place - 1}")
     return docs
