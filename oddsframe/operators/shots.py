@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsframe.functions.ids import season_label
+
 RIM_FT = 4.0
 THREE_FT = 22.0
 
@@ -74,3 +76,27 @@ def shot_mix_grid(profiles: DataFrame, bins: int = 10) -> DataFrame:
     return (profiles.filter(F.col("rim_freq").isNotNull() & F.col("three_plus_freq").isNotNull())
             .groupBy(cell("rim_freq").alias("rim_bin"), cell("three_plus_freq").alias("three_bin"))
             .agg(F.count(F.lit(1)).alias("team_games")))
+
+
+WORTH = {"2PT": 2, "3PT": 3}
+
+
+def shooting_over_expected(shots: DataFrame) -> DataFrame:
+    """Points that each player scored in a season beyond what all players of that
+    season score from the same distances.
+
+    A shot is expected to bring its worth times the share made among all shots of
+    its season, type and whole foot.  Shots without date, result, distance or one of
+    the two types are left out.  Shots are counted per player, type and foot before
+    they meet the shares, so a player with many shots weighs no more than any other."""
+    worth = F.create_map(*[F.lit(x) for item in WORTH.items() for x in item])[F.col("shot_type")]
+    spot = ["season", "shot_type", "foot"]
+    counts = (
+        shots.filter(F.col("shot_type").isin(*WORTH)).dropna(subset=["game_date", "shot_made", "shot_distance"])
+        .groupBy(season_label("game_date").alias("season"), "player_id", "shot_type", F.floor("shot_distance").alias("foot"))
+        .agg(F.count(F.lit(1)).alias("taken"), F.count_if("shot_made").alias("made")))
+    shares = counts.groupBy(*spot).agg((F.sum("made") / F.sum("taken")).alias("share"))
+    return counts.join(shares, spot).groupBy("season", "player_id").agg(
+        F.sum("taken").alias("attempts"), F.sum(worth * F.col("made")).alias("points"),
+        F.sum(worth * F.col("taken") * F.col("share")).alias("expected_points"),
+    ).withColumn("points_added", F.col("points") - F.col("expected_points"))

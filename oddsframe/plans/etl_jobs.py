@@ -108,6 +108,11 @@ def shot_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shot_ops.shot_profiles(p.shots(spark, data_dir))
 
 
+def shooting_over_expected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's points per season above those expected from where they shot."""
+    return shot_ops.shooting_over_expected(p.shots(spark, data_dir))
+
+
 def attach_shot_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = shot_ops.shot_profiles(p.shots(spark, data_dir))
     return shot_ops.attach_shot_profiles(p.games_with_ids(spark, data_dir), profiles)
@@ -282,6 +287,20 @@ SELECT h.game_id, h.team_id AS home_team_id, a.team_id AS away_team_id,
        a.ast AS away_ast, a.reb AS away_reb, a.tov AS away_tov
 FROM box_rows h JOIN box_rows a ON h.game_id = a.game_id AND h.game_sequence = 1 AND a.game_sequence = 2""")
 
+SHOOTING_OVER_EXPECTED_SQL = f"""
+WITH shots AS (
+  SELECT DISTINCT ON (GAME_ID, GAME_EVENT_ID) try_strptime(GAME_DATE, '%Y%m%d')::DATE AS d, PLAYER_ID AS player_id,
+         CASE SHOT_TYPE WHEN '2PT' THEN 2 WHEN '3PT' THEN 3 END AS worth, SHOT_MADE::INT AS made, floor(SHOT_DISTANCE) AS foot
+  FROM shot_log WHERE GAME_ID IS NOT NULL AND TEAM_ID IS NOT NULL AND PLAYER_ID IS NOT NULL
+), rated AS (
+  SELECT *, worth * avg(made) OVER (PARTITION BY season, worth, foot) AS expected
+  FROM (SELECT *, {R._season('d')} AS season FROM shots)
+  WHERE d IS NOT NULL AND worth IS NOT NULL AND made IS NOT NULL AND foot IS NOT NULL
+)
+SELECT season, player_id, count(*) AS attempts, sum(worth * made) AS points, sum(expected) AS expected_points,
+       sum(worth * made) - sum(expected) AS points_added
+FROM rated GROUP BY season, player_id"""
+
 INGEST_SHOT_LOG_SQL = f"""
 SELECT {R._pad('GAME_ID')} AS game_id, try_strptime(GAME_DATE, '%Y%m%d')::DATE AS game_date, TEAM_ID AS team_id,
        PLAYER_ID AS player_id, PERIOD AS period, SHOT_TYPE AS shot_type, SHOT_MADE AS shot_made,
