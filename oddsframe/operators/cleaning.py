@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from oddsframe.functions.numeric import parse_number
+
 GAME_ID_ALIASES = ("gameid", "game_id", "game id", "game")
 
 
@@ -43,3 +45,18 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def numbers_where_all_parse(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Turn text columns (all, unless some are named) into doubles where every
+    value is a number; a column with any other value stays text.
+
+    Missing, blank and 'nan' values do not count against a column.  One pass
+    over the rows judges all columns; a column without values becomes numeric."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and (columns is None or f.name in columns)]
+    if not text:
+        return df
+    other = df.agg(*[
+        F.count_if(parse_number(c).isNull() & ~F.lower(F.trim(F.col(f"`{c}`"))).isin("", "nan")).alias(f"_{i}")
+        for i, c in enumerate(text)]).first()
+    return df.withColumns({c: parse_number(c) for c, n in zip(text, other) if not n})

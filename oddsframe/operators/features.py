@@ -12,12 +12,13 @@ VIG_COLUMNS = ["prob_ml_home", "prob_ml_away", "prob_spread_home", "prob_spread_
                "prob_ou_over", "prob_ou_under", "vig_ml", "vig_spread", "vig_ou"]
 
 
-def market_vig_columns() -> dict:
+def market_vig_columns(strict: bool = False) -> dict:
     """Implied probabilities of both sides of each market and the
     bookmaker's margin (sum of both sides minus 1).
 
     The moneyline margin is NULL when a side is missing; spread and total
-    count a missing side as probability 0, so both missing gives -1."""
+    count a missing side as probability 0, so both missing gives -1.  With
+    ``strict`` every margin is NULL when a side is missing."""
     p = {
         "prob_ml_home": implied_probability("pinnacle_ml_home"),
         "prob_ml_away": implied_probability("pinnacle_ml_away"),
@@ -26,16 +27,19 @@ def market_vig_columns() -> dict:
         "prob_ou_over": implied_probability("home_ou_odds"),
         "prob_ou_under": implied_probability("away_ou_odds"),
     }
-    zero = F.lit(0.0)
+
+    def counted(side: str) -> F.Column:
+        return p[side] if strict else F.coalesce(p[side], F.lit(0.0))
+
     p["vig_ml"] = p["prob_ml_home"] + p["prob_ml_away"] - 1.0
-    p["vig_spread"] = F.coalesce(p["prob_spread_home"], zero) + F.coalesce(p["prob_spread_away"], zero) - 1.0
-    p["vig_ou"] = F.coalesce(p["prob_ou_over"], zero) + F.coalesce(p["prob_ou_under"], zero) - 1.0
+    p["vig_spread"] = counted("prob_spread_home") + counted("prob_spread_away") - 1.0
+    p["vig_ou"] = counted("prob_ou_over") + counted("prob_ou_under") - 1.0
     return p
 
 
-def market_vig(games: DataFrame) -> DataFrame:
+def market_vig(games: DataFrame, strict: bool = False) -> DataFrame:
     """Add the six implied probabilities and three margins to each game."""
-    return games.withColumns(market_vig_columns())
+    return games.withColumns(market_vig_columns(strict))
 
 
 def box_points(paired_box: DataFrame) -> DataFrame:

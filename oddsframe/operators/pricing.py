@@ -41,9 +41,12 @@ def ev_simulation(preds: DataFrame) -> DataFrame:
                       "bet_flag", "profit", "cum_profit")
 
 
-def daily_pnl(priced: DataFrame) -> DataFrame:
+def daily_pnl(priced: DataFrame, placed_only: bool = False) -> DataFrame:
     """Per day: EV of every candidate (flagged or not), realised profit and
-    number of value bets."""
+    number of value bets.  With ``placed_only`` the EV too covers only value
+    bets, and days without any are left out."""
+    if placed_only:
+        priced = priced.filter("bet_flag = 1")
     return priced.groupBy("date").agg(
         F.coalesce(F.sum("expected_value"), F.lit(0.0)).alias("daily_ev"),
         F.coalesce(F.sum("profit"), F.lit(0.0)).alias("daily_profit"),

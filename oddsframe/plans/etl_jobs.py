@@ -122,8 +122,8 @@ def shot_mix_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shot_ops.shot_mix_grid(shot_ops.shot_profiles(p.shots(spark, data_dir)))
 
 
-def market_vig_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return p.games_vig(spark, data_dir).select("game_id", *features.VIG_COLUMNS)
+def market_vig_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    return p.games_vig(spark, data_dir, strict).select("game_id", *features.VIG_COLUMNS)
 
 
 OUTCOME_COLUMNS = ["game_id", "home_pts", "away_pts", "total_pts", "actual_margin",
@@ -149,17 +149,8 @@ def game_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one row per game with everything known of it: odds, codes, final
-    scores, labels and margins, both sides' box statistics with what follows
-    from them, and shot profiles.  Games without exactly one box-score pairing
-    have no box statistics."""
-    games = p.labelled_games(spark, data_dir)
-    rated = features.efficiency_ratings(features.matchup_features(p.paired_box(spark, data_dir)))
-    new = [c for c in rated.columns if c not in games.columns]
-    box = rated.groupBy("game_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in new])
-    shots = shot_ops.attach_shot_profiles(games, shot_ops.shot_profiles(p.shots(spark, data_dir)))
-    full = games.join(box.filter("_n = 1").drop("_n"), "game_id", "left").join(shots, "game_id", "left")
-    return write_table(full, job_dir(spark, data_dir, "published", "games_full"), partition_by=["season"])
+    """Publish one row per game with everything known of it."""
+    return write_table(p.full_games(spark, data_dir), job_dir(spark, data_dir, "published", "games_full"), partition_by=["season"])
 
 
 MATCHUP_COLUMNS = ["game_id", "estimated_pace", "fg_pct_diff", "fg3_pct_diff", "reb_diff",

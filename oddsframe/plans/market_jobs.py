@@ -126,12 +126,12 @@ def realized_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.value_bets(_preds(spark, data_dir)).select("game_id", "team", "bet_flag", "profit")
 
 
-def daily_pnl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.daily_pnl(pr.value_bets(_preds(spark, data_dir)))
+def daily_pnl_job(spark: SparkSession, data_dir: str, placed_only: bool = False) -> DataFrame:
+    return pr.daily_pnl(pr.value_bets(_preds(spark, data_dir)), placed_only)
 
 
-def cumulative_ev_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.cumulative_ev(pr.daily_pnl(pr.value_bets(_preds(spark, data_dir))))
+def cumulative_ev_job(spark: SparkSession, data_dir: str, placed_only: bool = False) -> DataFrame:
+    return pr.cumulative_ev(daily_pnl_job(spark, data_dir, placed_only))
 
 
 def kelly_stakes_job(spark: SparkSession, data_dir: str) -> DataFrame:

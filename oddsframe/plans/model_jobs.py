@@ -21,7 +21,7 @@ from oddsframe.models.logistic import Fit, fit_logistics
 from oddsframe.models.metrics import holdout_metrics
 from oddsframe.models.scaling import scaled_columns, scaling_stats
 from oddsframe.models.split import split_train_test, stratified_folds
-from oddsframe.models.table import FEATURES, MARKETS, complete_cases, model_table
+from oddsframe.models.table import FEATURES, MARKETS, complete_cases, model_table, select_features
 from oddsframe.operators import evaluation as ev
 from oddsframe.plans import pipeline as p
 from oddsframe.session import job_dir
@@ -67,10 +67,15 @@ def _coefficients(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def fit_logistic_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
-    """Standardised L2 logistic regression for the home win (complete cases)."""
-    table = fit.prepare_for_fit(model_table(p.labelled_games(spark, data_dir), fill_missing=False))
-    return _coefficients(spark, fit.fit_logistic(table, FEATURES, "home_win", c).rows())
+def fit_logistic_job(spark: SparkSession, data_dir: str, c: float = 1.0, preset: str = "pre_game") -> DataFrame:
+    """Standardised L2 logistic regression for the home win: on complete cases of
+    the pre-game features, or with ``all_numeric`` on all numeric columns of the
+    full games table, missing values 0."""
+    pre_game = preset == "pre_game"
+    games = p.labelled_games(spark, data_dir) if pre_game else p.full_games(spark, data_dir)
+    features = select_features(games, preset)
+    table = fit.prepare_for_fit(model_table(games, fill_missing=not pre_game, features=features))
+    return _coefficients(spark, fit.fit_logistic(table, features, "home_win", c).rows())
 
 
 def fit_balanced_logistic_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:

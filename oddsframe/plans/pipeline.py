@@ -5,8 +5,9 @@ contains only the joins its output needs."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddsframe.operators import features, games as g
+from oddsframe.operators import features, games as g, shots as shot_ops
 from oddsframe.sources import box_scores as box_src
 from oddsframe.sources import odds as odds_src
 from oddsframe.sources import shots as shot_src
@@ -68,9 +69,22 @@ def labelled_games(spark: SparkSession, data_dir: str, with_vig: bool = True) ->
     return features.market_vig(out) if with_vig else out
 
 
-def games_vig(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game with everything known of it: odds, codes, final scores,
+    labels and margins, both sides' box statistics with what follows from them,
+    and shot profiles.  Games without exactly one box-score pairing have no box
+    statistics."""
+    games = labelled_games(spark, data_dir)
+    rated = features.efficiency_ratings(features.matchup_features(paired_box(spark, data_dir)))
+    new = [c for c in rated.columns if c not in games.columns]
+    box = rated.groupBy("game_id").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in new])
+    shot_table = shot_ops.attach_shot_profiles(games, shot_ops.shot_profiles(shots(spark, data_dir)))
+    return games.join(box.filter("_n = 1").drop("_n"), "game_id", "left").join(shot_table, "game_id", "left")
+
+
+def games_vig(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Games with the market margins only (no box scores needed)."""
-    return features.market_vig(games(spark, data_dir))
+    return features.market_vig(games(spark, data_dir), strict)
 
 
 def coded_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from oddsframe.functions import implied_probability, net_payout, normalize_game_id, season_label
 from oddsframe.functions.numeric import parse_count, parse_number
 from oddsframe.functions.odds import decimal_odds
+from oddsframe.operators.cleaning import numbers_where_all_parse
+from oddsframe.operators.features import market_vig
 
 
 def test_game_id_repair(spark):
@@ -47,3 +49,22 @@ def test_text_numbers(spark):
     rows = df.select(parse_number("v").alias("n"), parse_count("v").alias("c")).collect()
     assert [r.n for r in rows] == [None, None, 12.0, 7.0, 12.5, None, None, None]
     assert [r.c for r in rows] == [None, None, 12, 7, None, None, None, None]
+
+
+def test_only_columns_of_numbers_convert(spark):
+    df = spark.createDataFrame([("1", "1", " ", None, 1), ("2.5", "x", "7", None, 2), (None, "3", "nan", None, 3)],
+                               "`a b` string, mixed string, gaps string, none string, n int")
+    got = numbers_where_all_parse(df)
+    assert dict(got.dtypes) == {"a b": "double", "mixed": "string", "gaps": "double", "none": "double", "n": "int"}
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[4]) == [
+        (1.0, "1", None, None, 1), (2.5, "x", 7.0, None, 2), (None, "3", None, None, 3)]
+    assert dict(numbers_where_all_parse(df, ["mixed"]).dtypes) == dict(df.dtypes)
+    assert numbers_where_all_parse(df.limit(0)).count() == 0
+
+
+def test_margins_of_markets_with_a_missing_side(spark):
+    prices = ["pinnacle_ml_home", "pinnacle_ml_away", "home_spread_odds", "away_spread_odds", "home_ou_odds", "away_ou_odds"]
+    df = spark.createDataFrame([(100.0, None, 100.0, None, 100.0, 100.0)], ", ".join(f"{c} double" for c in prices))
+    margins = ["vig_ml", "vig_spread", "vig_ou"]
+    assert tuple(market_vig(df).select(margins).first()) == (None, -0.5, 0.0)
+    assert tuple(market_vig(df, strict=True).select(margins).first()) == (None, None, 0.0)

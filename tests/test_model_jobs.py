@@ -22,7 +22,7 @@ from oddsframe.plans import model_jobs, stream_jobs
 def jobs(spark, monkeypatch, tmp_path):
     games = sample_games(spark)
     monkeypatch.setattr(model_jobs, "model_rows", lambda spark, data_dir: games)
-    monkeypatch.setattr(model_jobs, "model_table", lambda rows, fill_missing=True: games)
+    monkeypatch.setattr(model_jobs, "model_table", lambda rows, **options: games)
     monkeypatch.setattr(model_jobs.p, "labelled_games", lambda spark, data_dir: games)
     monkeypatch.setattr(model_jobs, "job_dir", lambda spark, data_dir, *parts: "/".join([str(tmp_path), *parts]))
     monkeypatch.setattr(boosting, "fit_boosted_trees", partial(boosting.fit_boosted_trees, trees=3))
@@ -78,3 +78,14 @@ def test_tuning_chooses_the_best_mean_and_saves_it(spark, jobs):
     grown = model_jobs.tune_random_forest_job(spark, "games", grid=[(3, 2), (6, 3)], folds=2).collect()
     assert [(r.num_trees, r.max_depth) for r in grown] == [(3, 2), (6, 3)]
     assert [r.mean_auc for r in grown if r.chosen] == [max(r.mean_auc for r in grown)] and all(r.mean_auc > 0.6 for r in grown)
+
+
+def test_logistic_fit_on_all_numeric_columns(spark, sf0001):
+    pre_game = {r.feature for r in model_jobs.fit_logistic_job(spark, sf0001).collect()}
+    assert pre_game == {*FEATURES, "intercept"}
+    weights = {r.feature: r.coefficient for r in model_jobs.fit_logistic_job(spark, sf0001, preset="all_numeric").collect()}
+    assert {"home_ast", "fg_pct_diff", "home_spread"} <= set(weights)
+    assert not {"home_win", "away_win", "home_pts", "total_pts", "actual_margin", "game_id", "home_team_id"} & set(weights)
+    assert weights["home_box_pts"] > 0 > weights["away_box_pts"]
+    with pytest.raises(ValueError):
+        model_jobs.fit_logistic_job(spark, sf0001, preset="other")

@@ -54,3 +54,7 @@ def test_value_flags_count_ev_of_unflagged_rows(spark):
     assert daily.num_bets == 1
     assert daily.daily_ev == pytest.approx((0.9 * 1.5 - 0.1) + (0.5 * 1.5 - 0.5))
     assert daily.daily_profit == -1.0
+    rows = spark.createDataFrame([(d, 2.0, 1, 1.0), (d, 4.0, 0, 0.0), (dt.date(2020, 1, 2), 8.0, 0, 0.0)],
+                                 "date date, expected_value double, bet_flag int, profit double")
+    assert {r.date.day: r.daily_ev for r in pricing.daily_pnl(rows).collect()} == {1: 6.0, 2: 8.0}
+    assert [tuple(r) for r in pricing.daily_pnl(rows, placed_only=True).collect()] == [(d, 2.0, 1.0, 1)]
