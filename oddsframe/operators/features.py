@@ -135,13 +135,16 @@ def team_games(coded_games: DataFrame) -> DataFrame:
 
 def rest_days(team_rows: DataFrame) -> DataFrame:
     """Days since the team's previous game of the season (NULL for its first)
-    and a back-to-back flag.
+    and a back-to-back flag.  A game that names the team on both sides has two
+    rows, and both count from the game before.
 
     A (team, season) window holds one team's schedule of a season, a group
     bounded by the calendar rather than by data volume, so a plain window
     partitioned by it stays parallel."""
     w = Window.partitionBy("team_abbr", "season").orderBy("game_date", "game_id", "side")
-    rest = F.datediff("game_date", F.lag("game_date").over(w))
+    other_side = F.lag("game_id").over(w) == F.col("game_id")
+    previous = F.when(other_side, F.lag("game_date", 2).over(w)).otherwise(F.lag("game_date").over(w))
+    rest = F.datediff("game_date", previous)
     return team_rows.withColumns({
         "rest_days": rest.cast("int"),
         "back_to_back": F.when(rest == 1, 1).otherwise(0),

@@ -245,12 +245,13 @@ FROM agg"""
 
 REST_DAYS_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
 SELECT game_id, side, team_abbr, season, game_date,
-       CAST(game_date - lag(game_date) OVER (PARTITION BY team_abbr, season ORDER BY game_date, game_id, side) AS INTEGER) AS rest_days,
-       CASE WHEN game_date - lag(game_date) OVER (PARTITION BY team_abbr, season ORDER BY game_date, game_id, side) = 1
-            THEN 1 ELSE 0 END AS back_to_back
+       CAST(game_date - max(game_date) OVER earlier AS INTEGER) AS rest_days,
+       CASE WHEN game_date - max(game_date) OVER earlier = 1 THEN 1 ELSE 0 END AS back_to_back
 FROM (SELECT game_id, 'home' AS side, home_abbr AS team_abbr, season, game_date FROM coded
       UNION ALL SELECT game_id, 'away', away_abbr, season, game_date FROM coded)
-WHERE team_abbr IS NOT NULL""")
+WHERE team_abbr IS NOT NULL
+WINDOW earlier AS (PARTITION BY team_abbr, season ORDER BY game_date, game_id
+                   GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
 
 TRAILING_FORM_SQL = R.with_ctes(R.ODDS_ROWS, R.BOX_ROWS, select="""
 SELECT game_id, team_id, game_date, CAST(count(*) OVER w AS INTEGER) AS games_used,

@@ -47,4 +47,4 @@ def run_live_odds(spark: SparkSession, folder: str, target: str, checkpoint: str
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return latest_version(spark, target)
+    return latest_version(spark, target, hourly_odds(spark.createDataFrame([], WAGERS)))

@@ -46,7 +46,8 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The current row per (game_id, side) after the last committed batch."""
-    return latest_version(spark, target).select(*CURRENT_COLUMNS)
+    empty = current_odds(clean_odds(spark.createDataFrame([], ODDS_LINES), None, None))
+    return latest_version(spark, target, empty).select(*CURRENT_COLUMNS)
 
 
 def run_odds_upsert(spark: SparkSession, folder: str, target: str, checkpoint: str,

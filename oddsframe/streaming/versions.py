@@ -23,6 +23,7 @@ def version_path(target: str, batch_id: int) -> str:
     return f"{target}/current/batch_id={batch_id:020d}"
 
 
-def latest_version(spark: SparkSession, target: str) -> DataFrame:
-    """The table after the last committed batch."""
-    return spark.read.parquet(version_path(target, versions(spark, target)[-1]))
+def latest_version(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
+    """The table after the last committed batch; ``empty`` if there was none yet."""
+    done = versions(spark, target)
+    return spark.read.parquet(version_path(target, done[-1])) if done else empty

@@ -11,7 +11,7 @@ from oddsframe.functions import implied_probability, net_payout, normalize_game_
 from oddsframe.functions.numeric import parse_count, parse_number
 from oddsframe.functions.odds import decimal_odds
 from oddsframe.operators.cleaning import numbers_where_all_parse
-from oddsframe.operators.features import market_vig
+from oddsframe.operators.features import market_vig, rest_days
 
 
 def test_game_id_repair(spark):
@@ -68,3 +68,11 @@ def test_margins_of_markets_with_a_missing_side(spark):
     margins = ["vig_ml", "vig_spread", "vig_ou"]
     assert tuple(market_vig(df).select(margins).first()) == (None, -0.5, 0.0)
     assert tuple(market_vig(df, strict=True).select(margins).first()) == (None, None, 0.0)
+
+
+def test_rest_days_of_a_team_named_on_both_sides(spark):
+    rows = [("1", "home", 1), ("2", "home", 3), ("2", "away", 3), ("3", "away", 4), ("4", "home", 4)]
+    df = spark.createDataFrame([(g, s, "AAA", "2018-19", dt.date(2019, 1, d)) for g, s, d in rows],
+                               "game_id string, side string, team_abbr string, season string, game_date date")
+    got = {(r.game_id, r.side): (r.rest_days, r.back_to_back) for r in rest_days(df).collect()}
+    assert got == {("1", "home"): (None, 0), ("2", "home"): (2, 0), ("2", "away"): (2, 0), ("3", "away"): (1, 1), ("4", "home"): (0, 0)}

@@ -102,3 +102,15 @@ def test_live_odds_restart_with_repeats_equals_batch(spark):
         want = hourly_odds(bets)
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0
+
+
+def test_streams_without_any_file_yet_give_empty_tables(spark):
+    from oddsframe.streaming.live_odds import LIVE_COLUMNS, run_live_odds
+    from oddsframe.streaming.odds_upsert import CURRENT_COLUMNS
+
+    for run, columns in ((run_live_odds, LIVE_COLUMNS), (run_odds_upsert, CURRENT_COLUMNS)):
+        work = tempfile.mkdtemp(prefix="none-")
+        os.mkdir(os.path.join(work, "feed"))
+        out = run(spark, os.path.join(work, "feed"), os.path.join(work, "table"), os.path.join(work, "ckpt"))
+        assert out.columns == columns
+        assert out.count() == 0
