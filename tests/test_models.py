@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, sample_games
-from oddsframe.models import boosting
+from oddsframe.models import boosting, forest
 from oddsframe.models import fitting as fit
 from oddsframe.models import persistence as store
 from oddsframe.models.boosting import BoostedTrees, fit_boosted_trees
@@ -168,6 +168,40 @@ def test_forests_do_not_depend_on_partitions_nor_split_small_nodes(spark):
     assert model.stages[-1].getMinInstancesPerNode() * 2 >= 5
 
 
+def test_forests_grow_alike_in_one_task_or_many(spark, monkeypatch, tmp_path):
+    games = sample_games(spark)
+    chances = lambda df: {r.game_id: r.probability_1 for r in df.collect()}
+    small, large = (fit.random_forest(FEATURES, "home_win", num_trees=n).fit(games) for n in (2, 4))
+    monkeypatch.setattr(forest, "TASK_ROWS", 60)
+    spread = fit.random_forest(FEATURES, "home_win", num_trees=4).fit(games)
+    assert spread.stages[-1].nodes.count() > 4 * 4
+    want = chances(large.transform(games))
+    assert chances(spread.transform(games)) == want and len(set(want.values())) > 50
+    # The first trees of a forest are the smaller forest.
+    sizes = large.stages[-1].first_trees(games, [2, 4])
+    assert chances(sizes.filter("num_trees = 2")) == chances(small.transform(games))
+    store.publish_models(spark, str(tmp_path), {("home_win", "tuned_random_forest"): spread.stages[-1]}, FEATURES)
+    assert chances(store.load_model(spark, str(tmp_path), "home_win", "tuned_random_forest")[0].transform(games)) == want
+    # Rows may repeat, and each has its probability.
+    assert large.transform(games.union(games)).count() == 2 * len(want)
+
+
+def test_a_forest_splits_where_impurity_falls_most():
+    rng = np.random.default_rng(5)
+    bins, counts, ones = rng.integers(0, 6, (1, 80)).astype(np.uint8), rng.integers(1, 3, 80), rng.integers(0, 2, 80)
+    feature, cut, child, share = forest.grow(bins, counts * (1 + forest.ONE * ones), 1, 0, 42, 1, 5)
+
+    def impurity(rows):
+        n, y = counts[rows].sum(), (counts * ones)[rows].sum()
+        return y * (n - y) / n
+
+    low = [bins[0] <= c for c in range(5)]
+    best = min((c for c in range(5) if min(counts[low[c]].sum(), counts[~low[c]].sum()) >= 5), key=lambda c: impurity(low[c]) + impurity(~low[c]))
+    assert (feature.tolist(), cut[0], child[0]) == ([0, -1, -1], best, 1)
+    want = [(counts * ones)[side].sum() / counts[side].sum() for side in (low[best] | True, low[best], ~low[best])]
+    assert share == pytest.approx(want)
+
+
 def test_fits_that_share_passes_equal_fits_alone(spark):
     games = fit.prepare_for_fit(stratified_folds(sample_games(spark), "home_win", k=3))
     fits = [Fit(label, penalty, folds) for label in ("home_win", "ou_over_win") for penalty in (0.1, 10.0) for folds in ((0, 1), (2,), None)]
