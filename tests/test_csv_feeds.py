@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oddsframe.plans.csv_feeds import stage_csv_feeds
+from oddsframe.sources import tables
 from oddsframe.sources.tables import write_csv
 
 
@@ -24,3 +25,9 @@ def test_staged_feeds_keep_every_text(spark, tmp_path):
     assert {int(r["n"]): r["note"] or None for r in staged} == {i: t or None for i, t in enumerate(texts)}
     with pytest.raises(FileNotFoundError):
         stage_csv_feeds(spark, {"x": [f"{tmp_path}/none"]}, f"{tmp_path}/staged", {"x": set()})
+
+
+def test_large_feeds_are_written_to_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_CSV_FILE", 10)
+    back = write_csv(spark.range(95).coalesce(1).selectExpr("concat(id, '\n') AS x"), f"{tmp_path}/x")
+    assert len(back.inputFiles()) == 10 and {r.x for r in back.collect()} == {f"{i}\n" for i in range(95)}
