@@ -18,24 +18,24 @@ from oddsframe.session import dataset_tag, job_dir
 from oddsframe.sources.tables import read_note, replace_note, table_path
 
 FEEDS = ["odds_lines", "box_scores", "team_aliases"]
-LEAST_BUCKETS, BUCKET_BYTES = 8, 128 << 20
+# Rows of the odds feed for each bucket: a task sorts and joins the games of one.
+LEAST_BUCKETS, BUCKET_ROWS = 8, 50_000
 # Raised when the published columns or their meaning change.
 TABLES_VERSION = 1
 
 
-def feeds_state(spark: SparkSession, data_dir: str) -> tuple[str, int]:
-    """A checksum of the feeds' files, by place, size and time of change, and
-    their size together.  No file is opened."""
+def feeds_state(spark: SparkSession, data_dir: str) -> str:
+    """A checksum of the feeds' files, by place, size and time of change.  No file
+    is opened."""
     paths = [table_path(data_dir, feed) for feed in FEEDS]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    state, size = files.agg(F.sum(mark), F.sum("length")).first()
-    return f"{TABLES_VERSION}:{state}", size or 0
+    return f"{TABLES_VERSION}:{files.agg(F.sum(mark)).first()[0]}"
 
 
-def _publish(df: DataFrame, root: str, name: str, state: str, size: int) -> dict:
+def _publish(df: DataFrame, root: str, name: str, state: str, lines: int) -> dict:
     """Write a table to a folder of its own and make it current."""
-    buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    buckets = max(LEAST_BUCKETS, -(-lines // BUCKET_ROWS))
     version = uuid.uuid4().hex[:12]
     note = {"state": state, "table": f"{name}_{version}", "path": f"{root}/{version}", "buckets": buckets,
             "columns": ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)}
@@ -48,10 +48,11 @@ def _publish(df: DataFrame, root: str, name: str, state: str, size: int) -> dict
 
 def _current(spark: SparkSession, data_dir: str, name: str, build, anew: bool) -> DataFrame:
     root = job_dir(spark, data_dir, "tables", name)
-    state, size = feeds_state(spark, data_dir)
+    state = feeds_state(spark, data_dir)
     note = None if anew else read_note(spark, f"{root}/current.json")
     if note is None or note["state"] != state:
-        note = _publish(build(), root, f"{name}_{dataset_tag(data_dir)}", state, size)
+        lines = spark.read.parquet(table_path(data_dir, "odds_lines")).count()
+        note = _publish(build(), root, f"{name}_{dataset_tag(data_dir)}", state, lines)
     elif not spark.catalog.tableExists(note["table"]):  # published by another session
         spark.sql(f"CREATE TABLE IF NOT EXISTS {note['table']} ({note['columns']}) USING parquet PARTITIONED BY (season) "
                   f"CLUSTERED BY (game_id) SORTED BY (game_id) INTO {note['buckets']} BUCKETS LOCATION '{note['path']}'")
