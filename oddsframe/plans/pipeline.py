@@ -42,9 +42,11 @@ def shots(spark: SparkSession, data_dir: str) -> DataFrame:
     return shot_src.clean_shots(shot_src.distinct_shots(raw))
 
 
-def games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game-level odds table: one row per game with both sides."""
-    return g.pair_odds_sides(odds_rows(spark, data_dir))
+def games(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    """The game-level odds table: one row per game with both sides.  ``tasks`` sets
+    how many tasks pair them, and join them to other rows of a game."""
+    rows = odds_rows(spark, data_dir)
+    return g.pair_odds_sides(rows.repartition(tasks, "game_id") if tasks else rows)
 
 
 def games_with_ids(spark: SparkSession, data_dir: str, base: DataFrame | None = None) -> DataFrame:
@@ -60,10 +62,10 @@ def paired_box(spark: SparkSession, data_dir: str, with_ids: DataFrame | None =
     return g.pair_box_scores(with_ids, box_rows(spark, data_dir))
 
 
-def labelled_games(spark: SparkSession, data_dir: str, with_vig: bool = True) -> DataFrame:
+def labelled_games(spark: SparkSession, data_dir: str, with_vig: bool = True, tasks: int | None = None) -> DataFrame:
     """Games with codes, team ids, final scores, labels and (optionally) the
     market margins: the master games table."""
-    with_ids = games_with_ids(spark, data_dir)
+    with_ids = games_with_ids(spark, data_dir, games(spark, data_dir, tasks))
     scored = features.final_scores(with_ids, paired_box(spark, data_dir, with_ids))
     out = features.outcome_labels(scored)
     return features.market_vig(out) if with_vig else out

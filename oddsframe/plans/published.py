@@ -33,9 +33,8 @@ def feeds_state(spark: SparkSession, data_dir: str) -> str:
     return f"{TABLES_VERSION}:{files.agg(F.sum(mark)).first()[0]}"
 
 
-def _publish(df: DataFrame, root: str, name: str, state: str, lines: int) -> dict:
+def _publish(df: DataFrame, root: str, name: str, state: str, buckets: int) -> dict:
     """Write a table to a folder of its own and make it current."""
-    buckets = max(LEAST_BUCKETS, -(-lines // BUCKET_ROWS))
     version = uuid.uuid4().hex[:12]
     note = {"state": state, "table": f"{name}_{version}", "path": f"{root}/{version}", "buckets": buckets,
             "columns": ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)}
@@ -51,8 +50,8 @@ def _current(spark: SparkSession, data_dir: str, name: str, build, anew: bool) -
     state = feeds_state(spark, data_dir)
     note = None if anew else read_note(spark, f"{root}/current.json")
     if note is None or note["state"] != state:
-        lines = spark.read.parquet(table_path(data_dir, "odds_lines")).count()
-        note = _publish(build(), root, f"{name}_{dataset_tag(data_dir)}", state, lines)
+        buckets = max(LEAST_BUCKETS, -(-spark.read.parquet(table_path(data_dir, "odds_lines")).count() // BUCKET_ROWS))
+        note = _publish(build(buckets), root, f"{name}_{dataset_tag(data_dir)}", state, buckets)
     elif not spark.catalog.tableExists(note["table"]):  # published by another session
         spark.sql(f"CREATE TABLE IF NOT EXISTS {note['table']} ({note['columns']}) USING parquet PARTITIONED BY (season) "
                   f"CLUSTERED BY (game_id) SORTED BY (game_id) INTO {note['buckets']} BUCKETS LOCATION '{note['path']}'")
@@ -62,10 +61,10 @@ def _current(spark: SparkSession, data_dir: str, name: str, build, anew: bool) -
 
 def games(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
     """Every game with codes, scores, labels and market margins."""
-    return _current(spark, data_dir, "games", lambda: p.labelled_games(spark, data_dir), anew)
+    return _current(spark, data_dir, "games", lambda tasks: p.labelled_games(spark, data_dir, tasks=tasks), anew)
 
 
 def ledger(spark: SparkSession, data_dir: str, keep: list[str] | None = None, anew: bool = False) -> DataFrame:
     """Every settled bet, with the columns of its game to ``keep``."""
-    bets = _current(spark, data_dir, "bet_ledger", lambda: settle_bets(games(spark, data_dir, anew)), anew)
+    bets = _current(spark, data_dir, "bet_ledger", lambda _: settle_bets(games(spark, data_dir, anew)), anew)
     return bets.join(games(spark, data_dir).select("game_id", *keep), "game_id") if keep else bets

@@ -47,3 +47,12 @@ def test_bets_meet_their_games_without_a_shuffle(spark, feeds):
         assert joined.count() == published.ledger(spark, feeds).count() > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_buckets_grow_with_the_rows_of_the_feed(spark, feeds, monkeypatch):
+    """A feed that compresses well has as many rows to sort as any other."""
+    monkeypatch.setattr(published, "BUCKET_ROWS", 3)
+    lines = spark.read.parquet(os.path.join(feeds, "odds_lines.parquet")).count()
+    files = published.ledger(spark, feeds, anew=True).inputFiles()
+    buckets = {int(os.path.basename(f).split("_")[-1].split(".")[0]) for f in files}
+    assert lines > 3 * published.LEAST_BUCKETS and max(buckets) >= published.LEAST_BUCKETS
