@@ -145,6 +145,21 @@ def test_a_tree_splits_where_the_loss_falls_most(spark):
     assert model.leaves[0] == pytest.approx(want, rel=1e-4)
 
 
+def test_sums_of_one_child_give_those_of_both():
+    rng = np.random.default_rng(6)
+    bins, labels = rng.integers(0, boosting.BINS, (3, 500)).astype(np.uint8), rng.integers(0, 2, (1, 500)).astype(np.uint8)
+    marks, scores = rng.integers(0, 2**62, 500).astype(np.uint64), rng.normal(0, 1, (1, 500))
+    rows = (marks, bins, labels, scores, *boosting.derivatives(marks, labels, scores, 0, 0.9))
+    assert 400 < np.count_nonzero(rows[-1]) < 490
+    root, split, cut = np.zeros(0, np.int64), np.array([2]), np.array([20])
+    above = boosting.level_sums(rows, [(root, root, np.array([0]))], [0, 2])[0]
+    both = boosting.level_sums(rows, [(split, cut, np.array([0, 1]))], [0, 2])[0]
+    for child in (0, 1):
+        one = boosting.level_sums(rows, [(split, cut, np.array([child]))], [0, 2])[0]
+        assert len(one) == 1 and (boosting.all_nodes(one, np.array([child]), above) == both).all()
+    assert both[1, 1, :, 1].sum() == rows[-1][0][bins[2] > 20].sum()
+
+
 def test_boosted_trees_keep_up_with_the_market(spark):
     """With many test games, ranking is at most 0.05 behind the market's own prices."""
     games = fit.prepare_for_fit(split_train_test(model_table(p.labelled_games(spark, os.path.join(data_root(), "sf0.1")))))
