@@ -58,3 +58,11 @@ def test_features_and_pricing(spark):
     assert feats[25].pinnacle_ml_home is None and feats[25].vig_ou == 1.0 and feats[24].vig_ml is None
     assert set(priced) == {8, 18, 23}
     assert priced[8].ev == 25.0 and priced[8].recommendation == "BET" and priced[8].stake == 100.0
+
+
+def test_each_body_is_parsed_once(spark):
+    """Filters on the result must not bring back the parser for every field that they use."""
+    requests = spark.range(3).selectExpr("id AS request_id", "if(id = 1, 'ev', 'predict_ev') AS endpoint", "to_json(struct(id AS odds)) AS body")
+    validated = rq.validate_requests(requests)
+    for rows in (rq.parse_request_features(validated.filter("valid")), rq.price_ev_requests(validated)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
