@@ -78,3 +78,26 @@ def test_odd_rows_and_large_hosts(spark, monkeypatch):
     assert texts(spark, pages) == ["", "", "x", "\n".join(["word < other"] * 20_000), *[f"only {i}" for i in range(200)]]
     assert texts(spark, pages[:1]) == [""]
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string"), ["page_id"]).count() == 0
+
+
+def test_text_does_not_depend_on_how_a_host_is_dealt(spark, monkeypatch):
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    # Passages that 1 to 12 of 100 pages share: five pages are the least for boilerplate.
+    passages = {n: words(12) for n in range(1, 13)}
+    pages = []
+    for i in range(100):
+        shared = "".join(f"<p>{text}</p>" for n, text in passages.items() if (i * 37 + n * 11) % 100 < n)
+        pages.append((f"http://a.example/{i}", f"<p>{words(20)}</p>{shared}<p>{words(9)}</p>"))
+    notice = words(10)
+    pages += [(f"http://b.example/{i}", f"<article><p>{words(15)}</p>{f'<p>{notice}</p>' if i % 5 < 3 else ''}</article>") for i in range(40)]
+    pages += [(f"http://a.example/copy{i}", pages[i % 3][1]) for i in range(60)]
+    # One article with many frames counts once, wherever its pages are.
+    article = words(10)
+    pages += [(f"http://a.example/same{i}", f"<nav>{words(9)}</nav><article>{article}</article><p>{passages[5 + i % 2]}</p>") for i in range(60)]
+    whole = texts(spark, pages)
+    assert [any(text in page for page in whole) for text in passages.values()] == [n < 5 for n in passages]
+    assert not any(notice in page for page in whole)
+    for size in (8000, 1500):
+        monkeypatch.setattr(main_text, "GROUP_CHARS", size)
+        assert texts(spark, pages) == whole
